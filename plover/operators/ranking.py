@@ -79,3 +79,27 @@ def with_position(df: DataFrame, order_by: Sequence[Column], pos_col: str = "pos
     return (ordered.join(F.broadcast(offsets.select("_pid", "_first", "_offset")), "_pid")
             .withColumn(pos_col, F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1)
             .drop("_pid", "_mid", "_first", "_offset"))
+
+
+def cumulative_sum(df: DataFrame, order_by: Sequence[Column], value: str, out: str,
+                   inclusive: bool = True) -> DataFrame:
+    """Running total of ``value`` in a global order, without a single-task window.
+
+    The same partition-offset scheme as ``with_position``: a windowed running
+    sum inside each range partition, plus the total of all earlier
+    partitions (one small row per partition, broadcast back). With
+    ``inclusive=False`` each row gets the total of the rows before it.
+    """
+    ordered = df.repartitionByRange(*order_by).withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    local = ordered.withColumn("_run", F.sum(value).over(w))
+    totals = ordered.groupBy("_pid").agg(F.sum(value).alias("_tot"))
+    offsets = totals.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_tot").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)))
+    running = F.col("_offset") + F.col("_run")
+    if not inclusive:
+        running = running - F.col(value)
+    return (local.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
+            .withColumn(out, running).drop("_pid", "_run", "_offset"))

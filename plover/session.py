@@ -68,3 +68,32 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     existing path, so two runs can never mix their files.
     """
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, as ``--py-files`` would.
+
+    Jobs that run Python inside tasks (pandas functions) need the package on
+    every executor. When it is not installed there, a zip of it is added to
+    the application's files once per application.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="plover-pkg-"), "plover.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(out)
+    _SHIPPED.add(app)

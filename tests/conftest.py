@@ -11,7 +11,7 @@ import tempfile
 
 import pytest
 
-from plover.session import build_session
+from plover.session import build_session, ship_package
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +23,7 @@ def spark():
                "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
                "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
+    ship_package(session)
     yield session
     session.stop()
 
