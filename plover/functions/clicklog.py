@@ -39,8 +39,9 @@ CLICK_COLUMNS = ["file_name", "line_no", "arrived_at", "event_ts", "province",
 
 
 def strip_trailing_spaces(line: Column) -> Column:
-    """Remove trailing U+0020 spaces only (not tabs or other white space)."""
-    return F.regexp_replace(line, r" +\z", "")
+    """Remove trailing U+0020 spaces only (``rtrim`` keeps tabs and other
+    white space)."""
+    return F.rtrim(line)
 
 
 def split_fields(line: Column) -> Column:
@@ -73,18 +74,20 @@ def classify_lines(log: DataFrame, line_col: str = "line") -> DataFrame:
 
     ``reason`` is null for accepted rows; the typed columns (``event_ts``,
     ``province``, ``city``, ``user_id``, ``ad_id``) are filled only then.
+    The line is split once into a helper column that every rule reads.
     """
-    fields = split_fields(F.col(line_col))
-    reason = rejection_reason(fields)
-    ok = reason.isNull()
-    return log.withColumns({
-        "reason": reason,
-        "event_ts": F.when(ok, F.timestamp_millis(digits_as_long(field(fields, 1)))),
+    split = log.withColumn("_f", split_fields(F.col(line_col)))
+    fields = F.col("_f")
+    ts_ms = digits_as_long(field(fields, 1))
+    with_reason = split.withColumns({"_ts": ts_ms, "reason": rejection_reason(fields)})
+    ok = F.col("reason").isNull()
+    return with_reason.withColumns({
+        "event_ts": F.when(ok, F.timestamp_millis(F.col("_ts"))),
         "province": F.when(ok, field(fields, 2)),
         "city": F.when(ok, field(fields, 3)),
         "user_id": F.when(ok, digits_as_long(field(fields, 4))),
         "ad_id": F.when(ok, field(fields, 5)),
-    })
+    }).drop("_f", "_ts")
 
 
 def accepted_clicks(log: DataFrame) -> DataFrame:

@@ -36,10 +36,15 @@ TWO_HOURS_US = 2 * 3600 * 1_000_000
 SESSION_GAP_US = 30 * 60 * 1_000_000
 
 
-def click_log(spark: SparkSession, root: str) -> DataFrame:
+def raw_click_log(spark: SparkSession, root: str) -> DataFrame:
+    """The log table as read, one partition per file split."""
     return read_table(spark, root, "agent_log")
 
 
+def click_log(spark: SparkSession, root: str) -> DataFrame:
+    return raw_click_log(spark, root)
+
+
 def clicks_table(spark: SparkSession, root: str) -> DataFrame:
     """Typed clicks of the log under ``root`` (accepted rows, repeats kept)."""
     return accepted_clicks(click_log(spark, root))
@@ -434,16 +439,16 @@ def export_clicks_as_text(spark: SparkSession, root: str) -> DataFrame:
 def compact_click_files(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
     """Merge the log into at most ``n`` partitions without a shuffle and write
     it as at most ``n`` files; returns the merged frame."""
-    merged = coalesce_partitions(click_log(spark, root), n)
+    merged = coalesce_partitions(raw_click_log(spark, root), n)
     merged.write.mode("errorifexists").parquet(new_run_dir(spark, "compact-clicks"))
     return merged
 
 
 def rebalance_clicks(spark: SparkSession, root: str, n: int = 8) -> DataFrame:
     """Shuffle the log into exactly ``n`` evenly filled partitions."""
-    return rebalance(click_log(spark, root), n)
+    return rebalance(raw_click_log(spark, root), n)
 
 
 def tag_rows_with_partition(spark: SparkSession, root: str) -> DataFrame:
     """Each log row tagged with the partition it was read into."""
-    return with_partition_id(click_log(spark, root), "partition")
+    return with_partition_id(raw_click_log(spark, root), "partition")
