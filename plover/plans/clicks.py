@@ -184,8 +184,8 @@ def ingest_line_counters(spark: SparkSession, root: str) -> DataFrame:
 # De-duplication
 
 
-def dedup_clicks(log: DataFrame) -> DataFrame:
-    """One row per distinct accepted line text.
+def best_copies(log: DataFrame) -> DataFrame:
+    """One row per distinct accepted line text, with the line itself.
 
     The kept copy is the one with the earliest ``arrived_at``, then the
     smallest ``file_name`` and ``line_no``. ``min`` over a struct is a
@@ -195,8 +195,13 @@ def dedup_clicks(log: DataFrame) -> DataFrame:
     classified = classify_lines(log).where(F.col("reason").isNull())
     best = F.min(F.struct("arrived_at", "file_name", "line_no", "event_ts", "province",
                           "city", "user_id", "ad_id")).alias("c")
-    return classified.groupBy("line").agg(best).select(*[F.col(f"c.{c}").alias(c)
-                                                         for c in CLICK_COLUMNS])
+    return classified.groupBy("line").agg(best).select(
+        *[F.col(f"c.{c}").alias(c) for c in CLICK_COLUMNS], "line")
+
+
+def dedup_clicks(log: DataFrame) -> DataFrame:
+    """One row per distinct accepted line text (see ``best_copies``)."""
+    return best_copies(log).select(*CLICK_COLUMNS)
 
 
 def dedup_click_log(spark: SparkSession, root: str) -> DataFrame:

@@ -186,3 +186,11 @@ FROM clicks
 
 # Layout changes keep every row as it is.
 UNCHANGED_CLICK_LOG = "SELECT file_name, line_no, arrived_at, line FROM agent_log"
+
+HOURLY_CLICKS_PER_PROVINCE = _CLICKS + """
+SELECT make_timestamptz(CAST(epoch_us(date_trunc('hour', ets)) AS BIGINT)) AS window_start,
+       province, count(*) AS clicks
+FROM clicks
+WHERE epoch_us(arrived_at) - epoch_us(event_ts) <= 7200000000
+GROUP BY 1, 2
+"""
