@@ -405,6 +405,30 @@ def approx_distinct_users_per_province(spark: SparkSession, root: str,
             .agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("users_est")))
 
 
+def approx_top_ads(log: DataFrame, k: int = 3, max_items: int = 10_000) -> DataFrame:
+    """Approximate top ``k`` ads per province from a frequent-items sketch.
+
+    ``approx_top_k`` keeps at most ``max_items`` counters per province, so
+    memory per province is bounded however many ads it has; counts are exact
+    while a province has fewer distinct ads than that. A few more than ``k``
+    candidates are kept so ties can be broken by ad (code points).
+    """
+    keep = k + 7
+    sketch = (province_ad_pairs(log).groupBy("province")
+              .agg(F.expr(f"approx_top_k(ad, {keep}, {max_items})").alias("top")))
+    ordered = F.slice(F.array_sort(
+        F.transform("top", lambda t: F.struct((-t["count"]).alias("neg"), t["item"].alias("ad"),
+                                              t["count"].alias("clicks_est")))), 1, k)
+    return (sketch.select("province", F.posexplode(ordered).alias("_pos", "t"))
+            .select("province", (F.col("_pos") + 1).cast("int").alias("rnk"),
+                    F.col("t.ad").alias("ad"), F.col("t.clicks_est").cast("bigint").alias("clicks_est")))
+
+
+def approx_top_ads_per_province(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate three most-clicked ads per province with bounded memory."""
+    return approx_top_ads(click_log(spark, root))
+
+
 def estimate_clicks_from_sample(spark: SparkSession, root: str, seed: int = 42,
                                 fraction: float = 0.01) -> DataFrame:
     """Accepted clicks per province estimated from a repeatable 1% sample.

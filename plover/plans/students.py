@@ -8,6 +8,8 @@ positional/record views of a table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from plover.operators.layout import (glom, partition_by_expr, partition_by_key,
 from plover.operators.ranking import cumulative_sum, with_position
 from plover.operators.sets import union_all
 from plover.operators.tables import name_columns, select_by_position
-from plover.session import ensure_checkpoint_dir
+from plover.session import ensure_checkpoint_dir, new_run_dir
+from plover.sinks.callback import FolderStore, write_partitions
 from plover.sources.tables import read_table
 
 STUDENT_COLUMNS = ["id", "name", "age", "sex", "enrolled_at"]
@@ -254,3 +257,17 @@ def place_all_in_one_partition(spark: SparkSession, root: str, n: int = 3,
                                target: int = 1) -> DataFrame:
     """Place rows by a caller's rule; here every row goes to partition ``target``."""
     return partition_by_expr(students(spark, root).select(*STUDENT_COLUMNS), n, F.lit(target))
+
+
+def export_students(spark: SparkSession, students_df: DataFrame, folder: str) -> DataFrame:
+    """Hand each partition of the register to a per-partition store writer and
+    return what the store holds afterwards."""
+    write_partitions(students_df.select(*STUDENT_COLUMNS), lambda pid: FolderStore(folder, pid))
+    return (spark.read.schema("id bigint, name string, age int, sex string, enrolled_at timestamp")
+            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
+            .json(os.path.join(folder, "*.jsonl")))
+
+
+def export_students_via_callback(spark: SparkSession, root: str) -> DataFrame:
+    """Export the register through a per-partition callback into a file store."""
+    return export_students(spark, students(spark, root), new_run_dir(spark, "student-store"))

@@ -97,3 +97,13 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(out)
     _SHIPPED.add(app)
+
+
+def materialize(df, job: str):
+    """Write ``df`` to a fresh folder under the shared scratch space and read
+    it back: cuts the lineage in one pass (a lost executor then costs only
+    what came after this point)."""
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
