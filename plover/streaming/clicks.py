@@ -17,9 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plover.functions.clicklog import CLICK_COLUMNS, accepted_clicks, province_ad_pairs
 from plover.operators.ranking import top_k_per_group
-from plover.plans.clicks import best_copies, ingest, ingested_clicks, ingested_quarantine, utc_day
+from plover.plans.clicks import (SESSION_GAP_US, best_copies, ingest, ingested_clicks,
+                                 ingested_quarantine, sessions, utc_day)
 
 TWO_HOURS_US = 2 * 3600 * 1_000_000
+SESSION_SCHEMA = ("user_id bigint, session_start timestamp, session_end timestamp, clicks bigint, "
+                  "distinct_ads bigint")
 
 
 def _start(stream: DataFrame, fn, checkpoint: str, mode: str = "append",
@@ -128,35 +131,87 @@ def read_hourly_clicks(spark: SparkSession, out_dir: str) -> DataFrame:
 # De-duplication
 
 
+def dedup_batch(batch: DataFrame, epoch: int, out_dir: str, schema) -> DataFrame:
+    """Write the lines of ``batch`` not passed on before into ``out_dir`` (as
+    this epoch's partition) and return them.
+
+    Copies of a line share its event time, so the table is partitioned by
+    event day and only the days the batch's lines fall on are checked. Within
+    the batch the earliest-arriving copy is kept (ties to the smallest file
+    and line number).
+    """
+    spark = batch.sparkSession
+    best = best_copies(batch).withColumn("day", utc_day(F.col("event_ts")))
+    days = [r[0] for r in best.select("day").distinct().collect()]
+    fresh = best
+    if days:
+        seen = (spark.read.schema(schema).parquet(out_dir)
+                .where(F.col("day").isin(days) & (F.col("batch") != epoch))
+                .select("day", "line"))
+        fresh = best.join(seen, ["day", "line"], "left_anti")
+    _overwrite_batch(fresh, out_dir, epoch, ("day",))
+    return spark.read.schema(schema).parquet(out_dir).where(F.col("batch") == epoch)
+
+
+def _dedup_schema(stream: DataFrame, out_dir: str):
+    sample = best_copies(stream).withColumn("day", utc_day(F.col("event_ts")))
+    return ensure_table(stream.sparkSession, out_dir, sample.schema, ("day",))
+
+
 def start_dedup(stream: DataFrame, out_dir: str, checkpoint: str,
                 available_now: bool = True) -> StreamingQuery:
     """Pass each distinct accepted line on once, even when copies arrive
-    hours or days apart.
+    hours or days apart (see ``dedup_batch``)."""
+    schema = _dedup_schema(stream, out_dir)
+
+    def run(batch: DataFrame, epoch: int) -> None:
+        dedup_batch(batch, epoch, out_dir, schema)
+
+    return _start(stream, run, checkpoint, available_now=available_now)
+
+
+def read_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(out_dir).select(*CLICK_COLUMNS)
 
-    Copies of a line share its event time, so the output table is partitioned
-    by event day and each micro-batch checks only the days its lines fall
-    on. Within a batch the earliest-arriving copy is kept (ties to the
-    smallest file and line number); lines already passed on in an earlier
-    batch are dropped.
+
+# ---------------------------------------------------------------------------
+# Sessions
+
+
+def start_sessions(stream: DataFrame, dedup_dir: str, sessions_dir: str, checkpoint: str,
+                   gap_us: int = SESSION_GAP_US, available_now: bool = True) -> StreamingQuery:
+    """Keep users' click sessions current as the log streams in.
+
+    Each trigger de-duplicates the new lines (``dedup_batch``), then rebuilds
+    the sessions of the users whose clicks arrived, from their distinct
+    clicks kept in the de-duplicated table. A late line can join or split a
+    user's sessions at any distance in time, so a touched user's sessions are
+    rebuilt as a whole and written as this epoch's rows for that user; the
+    current sessions of a user are the rows of the latest epoch that touched
+    them.
     """
-    sample = best_copies(stream).withColumn("day", utc_day(F.col("event_ts")))
-    schema = ensure_table(stream.sparkSession, out_dir, sample.schema, ("day",))
+    schema = _dedup_schema(stream, dedup_dir)
+    ensure_table(stream.sparkSession, sessions_dir, SESSION_SCHEMA)
 
     def run(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        best = best_copies(batch).withColumn("day", utc_day(F.col("event_ts")))
-        days = [r[0] for r in best.select("day").distinct().collect()]
-        fresh = best
-        if days:
-            seen = (spark.read.schema(schema).parquet(out_dir)
-                    .where(F.col("day").isin(days) & (F.col("batch") != epoch))
-                    .select("day", "line"))
-            fresh = best.join(seen, ["day", "line"], "left_anti")
-        _overwrite_batch(fresh, out_dir, epoch, ("day",))
+        fresh = dedup_batch(batch, epoch, dedup_dir, schema)
+        touched = fresh.select("user_id").distinct()
+        history = (spark.read.schema(schema).parquet(dedup_dir)
+                   .join(touched, "user_id", "left_semi").select(*CLICK_COLUMNS))
+        _overwrite_batch(sessions(history, gap_us), sessions_dir, epoch)
 
     return _start(stream, run, checkpoint, available_now=available_now)
 
 
+def read_sessions(spark: SparkSession, sessions_dir: str) -> DataFrame:
+    """Current sessions: for each user, the rows of the latest epoch touching them."""
+    rows = spark.read.parquet(sessions_dir)
+    latest = rows.groupBy("user_id").agg(F.max("batch").alias("batch"))
+    return (rows.join(latest, ["user_id", "batch"])
+            .select("user_id", "session_start", "session_end", "clicks", "distinct_ads"))
+
+
 def ensure_table(spark: SparkSession, path: str, schema, partition_by: tuple[str, ...] = ()):
     """Create an empty batch-partitioned table at ``path`` unless one exists
     (appending no rows leaves an existing table unchanged). Returns the
@@ -165,7 +220,3 @@ def ensure_table(spark: SparkSession, path: str, schema, partition_by: tuple[str
     empty = spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("bigint"))
     empty.write.mode("append").partitionBy("batch", *partition_by).parquet(path)
     return empty.schema
-
-
-def read_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).select(*CLICK_COLUMNS)
