@@ -10,6 +10,7 @@ file, then rename it to a name fixed by the partition id.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import uuid
@@ -68,8 +69,10 @@ class FolderStore:
 
 
 def _encode(value):
-    if hasattr(value, "isoformat"):
-        if getattr(value, "tzinfo", None) is None and hasattr(value, "hour"):
-            return value.isoformat() + "Z"
+    # Rows hand timestamps over as naive local-time datetimes; store the UTC
+    # instant with an explicit offset so any reader gets the same instant.
+    if isinstance(value, dt.datetime):
+        return value.astimezone(dt.timezone.utc).isoformat()
+    if isinstance(value, dt.date):
         return value.isoformat()
     raise TypeError(f"cannot store {type(value).__name__}")

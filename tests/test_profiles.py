@@ -114,3 +114,35 @@ def test_conform_is_strict_about_types(spark):
     assert got[1].updated_at == dt.datetime(2025, 12, 31, 23, 0, 0, 500000)
     assert got[2].user_id is None and got[2].age is None and got[2].updated_at is None
     assert (got[3].user_id, got[3].age, got[3].province) == (8, 31, "X")
+
+
+def test_profile_and_click_user_reports(spark, root):
+    from tests.compare import duck_rows
+    from plover.plans import clicks_sql
+
+    _, click_rows = duck_rows(clicks_sql.INGEST_CLICK_LOG, root)
+    click_users = [r[6] for r in click_rows]
+    recs = ref.records(_deliveries(spark, root))
+    prof_users = {r[3] for r in recs}
+    without = sorted(u for u in click_users if u not in prof_users)
+    assert sorted(r.user_id for r in profiles.users_without_profile(spark, root).collect()) == without
+    both = sorted(set(click_users) & prof_users)
+    assert sorted(r.user_id for r in profiles.users_with_clicks_and_profile(spark, root).collect()) == both
+
+    cur = ref.current(recs)
+
+    def norm_sex(s):
+        s = s.strip() if s is not None else None
+        return "F" if s in ("F", "f", "女") else "M" if s in ("M", "m", "男") else None
+
+    cells = {}
+    for u in click_users:
+        if u in cur:
+            age = cur[u][2]
+            key = (None if age is None else age // 10 * 10, norm_sex(cur[u][3]))
+            n, users = cells.get(key, (0, set()))
+            users.add(u)
+            cells[key] = (n + 1, users)
+    exp = sorted(((k[0], k[1], n, len(us)) for k, (n, us) in cells.items()), key=repr)
+    got = sorted((tuple(r) for r in profiles.clicks_by_age_band_and_sex(spark, root).collect()), key=repr)
+    assert got == exp

@@ -58,3 +58,9 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, query):
 def test_rows_come_out_in_position_order(spark, sf001, odd_dir, job, query):
     for root in (sf001, odd_dir):
         assert_same_rows(job(spark, root), query, root, ordered=True)
+
+
+def test_callback_export_stores_every_row_once(spark, sf001, odd_dir):
+    for root in (sf001, odd_dir):
+        assert_same_rows(students.export_students_via_callback(spark, root),
+                         students_sql.PLACE_ALL_IN_ONE_PARTITION, root)
