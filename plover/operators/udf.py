@@ -12,6 +12,8 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from plover.session import ship_package
+
 
 def map_partitions(df: DataFrame, make_fn: Callable[[], Callable[[pd.DataFrame], pd.DataFrame]],
                    schema: str) -> DataFrame:
@@ -21,6 +23,8 @@ def map_partitions(df: DataFrame, make_fn: Callable[[], Callable[[pd.DataFrame],
     function (open a connection, load a model, reset counters); that function
     is then applied to each Arrow batch of the partition in turn.
     """
+    ship_package(df.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fn = make_fn()
         for batch in batches:

@@ -19,7 +19,7 @@ from plover.operators.aggregates import exact_mean
 from plover.operators.ranking import with_position
 from plover.operators.sets import intersection, subtract
 from plover.operators.tables import global_view, sql_over_view
-from plover.session import new_run_dir
+from plover.session import new_run_dir, ship_package
 from plover.sources.tables import read_table
 
 PROFILE_COLUMNS = ["user_id", "name", "age", "sex", "province", "updated_at", "tags",
@@ -40,6 +40,7 @@ def profile_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def with_objects(deliveries: DataFrame) -> DataFrame:
     """Add ``objects`` (top-level object texts, null when the body is invalid)."""
+    ship_package(deliveries.sparkSession)
     return deliveries.withColumn("objects", json_objects(F.col("body")))
 
 

@@ -19,6 +19,8 @@ from collections.abc import Callable
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from plover.session import ship_package
+
 
 def write_partitions(df: DataFrame, open_writer: Callable[[int], object]) -> None:
     """Run ``open_writer(pid)`` once per partition and pass it that partition's rows.
@@ -26,6 +28,8 @@ def write_partitions(df: DataFrame, open_writer: Callable[[int], object]) -> Non
     The writer needs ``write(row)`` and ``close()``; ``close`` is where it
     commits, so a failed attempt leaves nothing behind.
     """
+    ship_package(df.sparkSession)
+
     def run(rows) -> None:
         writer = open_writer(TaskContext.get().partitionId())
         try:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover.functions.profiles import json_objects
+from plover.session import ship_package
 
 
 def read_json(spark: SparkSession, path: str, schema: str | None = None,
@@ -23,6 +24,7 @@ def read_json(spark: SparkSession, path: str, schema: str | None = None,
         return reader.json(path)
     if layout != "concatenated":
         raise ValueError(f"unknown layout {layout!r}")
+    ship_package(spark)
     objects = (spark.read.text(path, wholetext=True)
                .select(F.explode(json_objects(F.col("value"))).alias("obj")))
     if schema is None:
@@ -33,6 +35,7 @@ def read_json(spark: SparkSession, path: str, schema: str | None = None,
 def parse_json_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     """Each text line with its parse: ``raw``, ``parsed`` (VARIANT, null when
     the line is not one complete JSON object) and ``is_valid``."""
+    ship_package(lines.sparkSession)
     objs = json_objects(F.col(column))
     valid = F.coalesce(F.size(objs) == 1, F.lit(False))
     return lines.select(F.col(column).alias("raw"),
