@@ -90,15 +90,31 @@ def classify_lines(log: DataFrame, line_col: str = "line") -> DataFrame:
     }).drop("_f", "_ts")
 
 
+def select_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """``columns`` of the rows where ``condition`` holds.
+
+    Written as an ``inline`` over a zero-or-one-element array rather than a
+    ``where``: the optimizer would push a ``where`` below the parsing
+    projection and evaluate the split and the rules a second time inside the
+    filter; a generator keeps the filter above it, so each line is parsed once.
+    """
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
 def accepted_clicks(log: DataFrame) -> DataFrame:
     """Typed clicks: one row per accepted log row, repeats kept."""
-    return classify_lines(log).where(F.col("reason").isNull()).select(*CLICK_COLUMNS)
+    return select_where(classify_lines(log), F.col("reason").isNull(), CLICK_COLUMNS)
+
+
+def accepted_with_line(log: DataFrame) -> DataFrame:
+    """Typed clicks with their raw line text."""
+    return select_where(classify_lines(log), F.col("reason").isNull(), CLICK_COLUMNS + ["line"])
 
 
 def rejected_lines(log: DataFrame) -> DataFrame:
     """Rejected log rows with the first rule each fails."""
-    return (classify_lines(log).where(F.col("reason").isNotNull())
-            .select("file_name", "line_no", "arrived_at", "line", "reason"))
+    return select_where(classify_lines(log), F.col("reason").isNotNull(),
+                        ["file_name", "line_no", "arrived_at", "line", "reason"])
 
 
 def province_ad_pairs(log: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plover.functions.clicklog import (CLICK_COLUMNS, accepted_clicks, classify_lines,
+from plover.functions.clicklog import (CLICK_COLUMNS, accepted_clicks, accepted_with_line, classify_lines,
                                        positional_fields, province_ad_pairs, rejected_lines,
                                        render_click_line)
 from plover.operators.aggregates import count_by_key
@@ -192,7 +192,7 @@ def best_copies(log: DataFrame) -> DataFrame:
     mergeable aggregate, so copies are reduced inside each task before the
     shuffle and a line repeated a million times costs one row per task.
     """
-    classified = classify_lines(log).where(F.col("reason").isNull())
+    classified = accepted_with_line(log)
     best = F.min(F.struct("arrived_at", "file_name", "line_no", "event_ts", "province",
                           "city", "user_id", "ad_id")).alias("c")
     return classified.groupBy("line").agg(best).select(
