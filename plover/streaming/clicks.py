@@ -28,7 +28,10 @@ SESSION_SCHEMA = ("user_id bigint, session_start timestamp, session_end timestam
 def _start(stream: DataFrame, fn, checkpoint: str, mode: str = "append",
            available_now: bool = True) -> StreamingQuery:
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(fn)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 

@@ -45,7 +45,10 @@ def start_profile_upsert(stream: DataFrame, table_dir: str, records_dir: str, ch
          .partitionBy("batch").parquet(table_dir))
 
     writer = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 

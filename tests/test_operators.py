@@ -221,7 +221,8 @@ def test_json_readers(spark, tmp_path):
     with open(path, "w") as fh:
         fh.write(text)
     users = read_json(spark, path, layout="concatenated")
-    assert sorted((r.name, r.age) for r in users.collect()) == [("Li", 4), ("Liu", 3), ("Wang", 2), ("Zhang", 8)]
+    expected = [("Li", 4), ("Liu", 3), ("Wang", 2), ("Zhang", 8)]
+    assert sorted((r.name, r.age) for r in users.collect()) == expected
     assert users.agg(F.avg("age")).first()[0] == 4.25
     lines = spark.read.text(path)
     parsed = parse_json_lines(lines)
