@@ -224,6 +224,25 @@ def heavy_click_users(spark: SparkSession, root: str) -> DataFrame:
     return heavy_users(dedup_clicks(click_log(spark, root)))
 
 
+def retry_file_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per retry file (``*.retry.log``): rows re-sent, how many of them had
+    already arrived through another file first, and how late the copy came.
+
+    The first arrival of each line text is a mergeable ``min`` per line;
+    only the retry files' rows are then joined to it.
+    """
+    log = click_log(spark, root).select("file_name", "arrived_at", "line")
+    first = log.groupBy("line").agg(F.min("arrived_at").alias("first_arrival"))
+    retries = log.where(F.col("file_name").endswith(".retry.log"))
+    delay_s = (F.unix_micros("arrived_at") - F.unix_micros("first_arrival")) / F.lit(1_000_000)
+    earlier = F.col("first_arrival") < F.col("arrived_at")
+    return (retries.join(first, "line")
+            .groupBy("file_name")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count(F.when(earlier, 1)).alias("already_delivered"),
+                 F.max(F.when(earlier, F.floor(delay_s))).cast("bigint").alias("max_delay_s")))
+
+
 # ---------------------------------------------------------------------------
 # Click reports over the typed click table
 

@@ -194,3 +194,15 @@ FROM clicks
 WHERE epoch_us(arrived_at) - epoch_us(event_ts) <= 7200000000
 GROUP BY 1, 2
 """
+
+RETRY_FILE_REPORT = """
+WITH f AS (SELECT line, min(arrived_at) AS first_arrival FROM agent_log GROUP BY line)
+SELECT a.file_name, count(*) AS rows,
+       count(*) FILTER (WHERE f.first_arrival < a.arrived_at) AS already_delivered,
+       CAST(max(CASE WHEN f.first_arrival < a.arrived_at
+                     THEN floor((epoch_us(a.arrived_at) - epoch_us(f.first_arrival)) / 1000000.0) END)
+            AS BIGINT) AS max_delay_s
+FROM agent_log a JOIN f USING (line)
+WHERE a.file_name LIKE '%.retry.log'
+GROUP BY a.file_name
+"""

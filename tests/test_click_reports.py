@@ -33,6 +33,7 @@ CASES = [
     (clicks.export_clicks_as_text, sql.EXPORT_CLICKS_AS_TEXT),
     (clicks.compact_click_files, sql.UNCHANGED_CLICK_LOG),
     (clicks.rebalance_clicks, sql.UNCHANGED_CLICK_LOG),
+    (clicks.retry_file_report, sql.RETRY_FILE_REPORT),
 ]
 
 
