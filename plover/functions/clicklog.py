@@ -16,8 +16,12 @@ whole-stage code generation with no Python in the hot path.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Accepted event-time range, as epoch milliseconds:
 # 2000-01-01T00:00:00Z inclusive to 2100-01-01T00:00:00Z exclusive.
@@ -148,6 +152,12 @@ def positional_fields(log: DataFrame, strict: bool = False) -> DataFrame:
     return log.select(*[c.alias(n) for n, c in cols.items()])
 
 
+@F.pandas_udf(T.StringType())
+def nfc(text: pd.Series) -> pd.Series:
+    """Unicode NFC normal form (composed characters), Arrow-batched."""
+    return text.map(lambda t: None if t is None else unicodedata.normalize("NFC", t))
+
+
 def render_click_line(event_ts: Column, province: Column, city: Column,
                       user_id: Column, ad_id: Column) -> Column:
     """Typed click back to a log line: epoch-ms ts, province, city, user, ad."""

@@ -18,16 +18,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plover.functions.clicklog import (CLICK_COLUMNS, accepted_clicks, accepted_with_line, classify_lines,
-                                       positional_fields, province_ad_pairs, rejected_lines,
-                                       render_click_line)
+from plover.functions.clicklog import (CLICK_COLUMNS, accepted_clicks, accepted_with_line,
+                                       classify_lines, nfc, positional_fields, province_ad_pairs,
+                                       rejected_lines, render_click_line)
 from plover.operators.aggregates import count_by_key
 from plover.operators.joins import broadcast_lookup
 from plover.operators.layout import coalesce_partitions, rebalance, with_partition_id
 from plover.operators.metrics import observe
 from plover.operators.ranking import top_k_per_group, with_position
 from plover.operators.sampling import sample_rows
-from plover.session import new_run_dir
+from plover.session import new_run_dir, ship_package
 from plover.sinks.files import write_text_lines
 from plover.sources.tables import read_table
 from plover.sources.text import read_text
@@ -243,6 +243,21 @@ def retry_file_report(spark: SparkSession, root: str) -> DataFrame:
                  F.max(F.when(earlier, F.floor(delay_s))).cast("bigint").alias("max_delay_s")))
 
 
+def province_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Province names that differ only by letter case or Unicode form.
+
+    Clicks are counted per exact spelling first (a partial aggregate), then
+    the few distinct spellings are keyed by their lower-cased NFC form; keys
+    with more than one spelling are reported with each spelling's clicks.
+    """
+    ship_package(spark)
+    per_spelling = count_by_key(province_ad_pairs(click_log(spark, root)), ["province"], "clicks")
+    keyed = per_spelling.withColumn("canonical", F.lower(nfc(F.col("province"))))
+    variants = (keyed.groupBy("canonical").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select("canonical"))
+    return keyed.join(variants, "canonical").select("canonical", "province", "clicks")
+
+
 # ---------------------------------------------------------------------------
 # Click reports over the typed click table
 

@@ -206,3 +206,10 @@ FROM agent_log a JOIN f USING (line)
 WHERE a.file_name LIKE '%.retry.log'
 GROUP BY a.file_name
 """
+
+PROVINCE_SPELLING_VARIANTS = _CLICKS + """,
+s AS (SELECT province, count(*) AS clicks, lower(nfc_normalize(province)) AS canonical
+      FROM wf GROUP BY province)
+SELECT canonical, province, clicks FROM s
+WHERE canonical IN (SELECT canonical FROM s GROUP BY canonical HAVING count(*) > 1)
+"""

@@ -34,6 +34,7 @@ CASES = [
     (clicks.compact_click_files, sql.UNCHANGED_CLICK_LOG),
     (clicks.rebalance_clicks, sql.UNCHANGED_CLICK_LOG),
     (clicks.retry_file_report, sql.RETRY_FILE_REPORT),
+    (clicks.province_spelling_variants, sql.PROVINCE_SPELLING_VARIANTS),
 ]
 
 
