@@ -75,9 +75,17 @@ def rank_top_ads(log: DataFrame, k: int = 3) -> DataFrame:
             .select("province", "ad", "clicks", "rnk"))
 
 
-def top_ads_per_province(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    """Flagship report: the three most-clicked ads in each province."""
-    return rank_top_ads(click_log(spark, root), k)
+def top_ads_per_province(spark: SparkSession, root: str, k: int = 3,
+                         out_path: str | None = None) -> DataFrame:
+    """Flagship report: the three most-clicked ads in each province.
+
+    Reads the raw log lines, skips malformed ones, writes the result table
+    to ``out_path`` (by default a fresh folder in the shared scratch space)
+    and returns it.
+    """
+    out = out_path or new_run_dir(spark, "top-ads")
+    rank_top_ads(click_log(spark, root), k).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
 
 
 def top_ads_from_text(spark: SparkSession, path: str, out_path: str, k: int = 3,

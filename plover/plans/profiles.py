@@ -224,6 +224,26 @@ def history(records: DataFrame) -> DataFrame:
                          "name", "age", "sex", "province", "line_id")
 
 
+def merge_into_history(current_history: DataFrame, records: DataFrame) -> DataFrame:
+    """Merge new profile records into an existing history table.
+
+    Only the users that appear in ``records`` are touched: their versions
+    (old and new, one per ``updated_at``, the larger ``line_id`` winning) are
+    re-linked, which closes the previous current version when a newer one
+    arrives and leaves every other user's rows as they were. Merging the same
+    records again gives the same table.
+    """
+    touched = records.select("user_id").distinct()
+    old = current_history.join(touched, "user_id", "left_semi").select(
+        "user_id", F.col("valid_from").alias("updated_at"), "line_id",
+        F.lit(0).alias("record_no"), "name", "age", "sex", "province")
+    new = records.select("user_id", "updated_at", "line_id", "record_no", "name", "age", "sex",
+                         "province")
+    relinked = history(old.unionByName(new))
+    kept = current_history.join(touched, "user_id", "left_anti")
+    return kept.unionByName(relinked.select(*kept.columns))
+
+
 def profile_history_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Full profile history per user as versions with validity intervals."""
     return history(kept_records(profile_lines(spark, root)))

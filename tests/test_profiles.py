@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from plover.functions.profiles import split_objects
 from plover.plans import profiles
@@ -146,3 +147,13 @@ def test_profile_and_click_user_reports(spark, root):
     exp = sorted(((k[0], k[1], n, len(us)) for k, (n, us) in cells.items()), key=repr)
     got = sorted((tuple(r) for r in profiles.clicks_by_age_band_and_sex(spark, root).collect()), key=repr)
     assert got == exp
+
+
+def test_history_merge_closes_previous_version(spark, root):
+    recs = profiles.kept_records(profiles.profile_lines(spark, root))
+    full = profiles.history(recs)
+    early = recs.where(F.col("line_id") % 2 == 0)
+    late = recs.where(F.col("line_id") % 2 == 1)
+    merged = profiles.merge_into_history(profiles.history(early), late)
+    assert _rows(merged) == _rows(full)
+    assert _rows(profiles.merge_into_history(merged, late)) == _rows(full)

@@ -64,3 +64,15 @@ def test_callback_export_stores_every_row_once(spark, sf001, odd_dir):
     for root in (sf001, odd_dir):
         assert_same_rows(students.export_students_via_callback(spark, root),
                          students_sql.PLACE_ALL_IN_ONE_PARTITION, root)
+
+
+def test_merge_into_register_is_idempotent(spark, sf001, tmp_path):
+    register = str(tmp_path / "register")
+    students.students(spark, sf001).write.parquet(register)
+    pending = students.student_inserts(spark, sf001)
+    expected = students.rows_to_merge(students.students(spark, sf001), pending).count()
+    assert students.merge_into_register(spark, register, pending) == expected
+    assert students.merge_into_register(spark, register, pending) == 0
+    table = spark.read.parquet(register)
+    assert table.count() == students.students(spark, sf001).count() + expected
+    assert table.select("id").distinct().count() == table.count()
