@@ -353,10 +353,10 @@ def sessions(distinct_clicks: DataFrame, gap_us: int = SESSION_GAP_US,
     A crawler may hold a large share of all clicks, so sessions are not built
     with one window over each user's full history. Clicks are first
     sessionised within (user, time bucket); the partial sessions -- one row
-    each -- are then stitched across bucket edges with a second, much smaller
-    window per user. Distinct ads are counted from distinct (session, ad)
-    pairs with mergeable aggregates, so a long session never gathers its ads
-    into one array.
+    each, with the set of ads clicked in that bucket -- are then stitched
+    across bucket edges with a second, much smaller window per user. Distinct
+    ads are counted from distinct (session, ad) pairs with mergeable
+    aggregates, so a long session never gathers all its ads into one array.
     """
     t = F.unix_micros("event_ts")
     c = distinct_clicks.select("user_id", "event_ts", "ad_id",
@@ -367,7 +367,7 @@ def sessions(distinct_clicks: DataFrame, gap_us: int = SESSION_GAP_US,
     c = c.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     parts = (c.groupBy("user_id", "_b", "_sid")
              .agg(F.min("event_ts").alias("s"), F.max("event_ts").alias("e"),
-                  F.count(F.lit(1)).alias("n")))
+                  F.count(F.lit(1)).alias("n"), F.collect_set("ad_id").alias("ads")))
     w2 = Window.partitionBy("user_id").orderBy("s", "_b", "_sid")
     gap2 = F.unix_micros("s") - F.unix_micros(F.lag("e").over(w2))
     parts = parts.withColumn("_new", F.when(gap2.isNull() | (gap2 > gap_us), 1).otherwise(0))
@@ -375,8 +375,7 @@ def sessions(distinct_clicks: DataFrame, gap_us: int = SESSION_GAP_US,
     summary = (parts.groupBy("user_id", "_gid")
                .agg(F.min("s").alias("session_start"), F.max("e").alias("session_end"),
                     F.sum("n").cast("bigint").alias("clicks")))
-    ads = (c.join(parts.select("user_id", "_b", "_sid", "_gid"), ["user_id", "_b", "_sid"])
-           .select("user_id", "_gid", "ad_id").distinct()
+    ads = (parts.select("user_id", "_gid", F.explode("ads").alias("ad_id")).distinct()
            .groupBy("user_id", "_gid").agg(F.count(F.lit(1)).alias("distinct_ads")))
     return (summary.join(ads, ["user_id", "_gid"])
             .select("user_id", "session_start", "session_end", "clicks", "distinct_ads"))
