@@ -37,3 +37,21 @@ def test_text_writer_refuses_existing_folder(spark, sf0001):
         sorted(r.line for r in lines.collect())
     with pytest.raises(PySparkException):
         words.copy_lines(lines, out, 3)
+
+
+def test_strict_parse_fails_on_malformed_line(spark, sf0001):
+    assert clicks.parse_click_fields(spark, sf0001).where("NOT is_well_formed").count() > 0
+    with pytest.raises(PySparkException):
+        clicks.parse_click_fields(spark, sf0001, strict=True).collect()
+
+
+def test_province_filter_is_exact_text(spark, sf0001):
+    import unicodedata
+    typed = clicks.clicks_table(spark, sf0001)
+    name = typed.groupBy("province").count().orderBy("count", ascending=False).first().province
+    exact = clicks.clicks_for_province(spark, sf0001, name)
+    assert exact.count() == typed.where(typed.province == name).count()
+    assert {r.province for r in exact.collect()} == {name}
+    for variant in {name.lower(), unicodedata.normalize("NFD", name)} - {name}:
+        got = clicks.clicks_for_province(spark, sf0001, variant)
+        assert got.count() == typed.where(typed.province == variant).count()
