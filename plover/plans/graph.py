@@ -82,9 +82,14 @@ def pagerank_bipartite(edges: DataFrame, damping: float = DAMPING, tol: float =
     users = materialize(edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("deg")), "pr-users")
     ads = materialize(edges.groupBy("ad_id").agg(F.count(F.lit(1)).alias("deg")), "pr-ads")
     n = users.count() + ads.count()
+    two_e = 2.0 * edges.count()
     base, d = F.lit((1.0 - damping) / n), F.lit(damping)
-    users = users.withColumn("r", F.lit(1.0 / n))
-    ads = ads.withColumn("r", F.lit(1.0 / n))
+    # Start near the answer: on an undirected graph the undamped stationary
+    # distribution is deg / 2E, so mix it with the teleport term. The fixed
+    # point is unique; the start only changes how many rounds are needed.
+    start = base + d * F.col("deg") / F.lit(two_e)
+    users = users.withColumn("r", start)
+    ads = ads.withColumn("r", start)
 
     def step(nodes: DataFrame, key: str, sources: DataFrame, source_key: str) -> DataFrame:
         share = sources.select(source_key, (F.col("r") / F.col("deg")).alias("c"))
