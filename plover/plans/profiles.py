@@ -105,21 +105,21 @@ def load(deliveries: DataFrame, out_dir: str, batch: str = "0") -> None:
     invalid deliveries (reason ``invalid_json``, raw body kept) and rejected
     records (raw object text kept). Reruns replace the batch's partitions.
     """
-    checked = with_objects(deliveries)
-    invalid = (checked.where(F.col("objects").isNull())
-               .select("line_id", F.lit(None).cast("int").alias("record_no"), "received_at",
-                       F.lit("invalid_json").alias("reason"), F.col("body").alias("raw")))
-    objs = (checked.where(F.col("objects").isNotNull())
-            .select("line_id", "received_at", F.posexplode("objects").alias("_pos", "raw"))
-            .select("line_id", "received_at", (F.col("_pos") + 1).cast("int").alias("record_no"),
-                    "raw", F.try_parse_json("raw").alias("v")))
-    bound = bind_records(objs, keep=("raw",))
+    # One pass: an invalid body keeps one row (no objects), a valid body one
+    # row per object, so the JSON split runs once per delivery.
+    rows = (with_objects(deliveries)
+            .select("line_id", "received_at", "body", F.col("objects").isNull().alias("_invalid"),
+                    F.posexplode_outer("objects").alias("_pos", "_text"))
+            .select("line_id", "received_at", "_invalid",
+                    F.when(~F.col("_invalid"), (F.col("_pos") + 1).cast("int")).alias("record_no"),
+                    F.coalesce(F.col("_text"), F.col("body")).alias("raw"),
+                    F.try_parse_json(F.col("_text")).alias("v")))
+    bound = bind_records(rows, keep=("raw", "_invalid"))
     typed_cols = ["user_id", "name", "age", "sex", "province", "updated_at", "tags"]
-    records = bound.select("line_id", "record_no", "received_at", *typed_cols, "reason",
-                           F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw"))
-    empty_typed = [F.lit(None).cast(records.schema[c].dataType).alias(c) for c in typed_cols]
-    invalid = invalid.select("line_id", "record_no", "received_at", *empty_typed, "reason", "raw")
-    (records.unionByName(invalid)
+    reason = F.when(F.col("_invalid"), F.lit("invalid_json")).otherwise(F.col("reason"))
+    records = bound.select("line_id", "record_no", "received_at", *typed_cols, reason.alias("reason"),
+                           F.when(reason.isNotNull(), F.col("raw")).alias("raw"))
+    (records
      .withColumn("batch", F.lit(batch))
      .withColumn("outcome", F.when(F.col("reason").isNull(), "kept").otherwise("quarantined"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
