@@ -12,12 +12,10 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
@@ -34,8 +32,9 @@ _LETTER = r"[^\W\d_²]"
 _OTHER = rf"(?:[\W\d_²](?<!{SPACE}))"
 _PART = re.compile(f"{SPACE}*(?:{_LETTER}+|{_OTHER}+)|{SPACE}+")
 # Encoded parts kept by a worker; the memory is emptied when it is full.
-CACHED_PARTS = 600_000
+CACHED_PARTS = 250_000
 CACHED_LENGTH = 40
+CACHED_PAIRS = 400_000
 _NORMAL = 1
 
 
@@ -105,6 +104,8 @@ class PrefixEncoder:
                 pair = (last[start] or word[start], piece)
                 fits = follows.get(pair)
                 if fits is None:
+                    if len(follows) >= CACHED_PAIRS:
+                        follows.clear()
                     fits = follows[pair] = self.merge(pair[0] + piece) == [*pair]
                 if fits:
                     last[end] = piece
@@ -181,17 +182,17 @@ def encode_column(text: Column, model: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(model)
-        return _id_lists([encoder.encode(t) for t in texts.to_pylist()])
+        return _id_lists([encoder.encode(t.as_py()) for t in texts])
 
     return encode(text)
 
 
 def decode_column(ids: Column, model: bytes) -> Column:
     """Texts of token ids; a null list gives a null text."""
-    @F.pandas_udf("string")
-    def decode(lists: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def decode(lists: pa.Array) -> pa.Array:
         decoder = _decoder(model)
-        return lists.map(lambda x: None if x is None else decoder.decode(x.tolist()))
+        return pa.array([decoder.decode(x.as_py()) if x.is_valid else None for x in lists], pa.string())
 
     return decode(ids)
 
