@@ -105,9 +105,13 @@ def select_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFr
     return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
 
 
-def accepted_clicks(log: DataFrame) -> DataFrame:
-    """Typed clicks: one row per accepted log row, repeats kept."""
-    return select_where(classify_lines(log), F.col("reason").isNull(), CLICK_COLUMNS)
+def accepted_clicks(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Typed clicks: one row per accepted log row, repeats kept.
+
+    Name the ``columns`` that are needed: those that the log stores are then
+    the only ones read besides the line.
+    """
+    return select_where(classify_lines(log), F.col("reason").isNull(), columns or CLICK_COLUMNS)
 
 
 def accepted_with_line(log: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def split_objects(body: str | None) -> list[str] | None:
             _, end = _DECODER.raw_decode(body, pos)
             out.append(body[pos:end])
             pos = _JSON_WS.match(body, end).end()
-    except ValueError:
+    except (ValueError, RecursionError):  # or nested too deeply for the parser
         return None
     return out
 
@@ -89,10 +89,12 @@ def lenient_age(v: Column, name: str = "age", low: int = 0, high: int = 150) ->
     """Age from an integer, a number with zero fraction or a string of ASCII
     digits, kept when within [low, high]; null otherwise."""
     t = json_type(v, name)
-    numeric = F.when(t.isin("BIGINT", "DOUBLE") | t.startswith("DECIMAL"),
-                     F.try_variant_get(v, f"$.{name}", "decimal(38,9)"))
     text = F.try_variant_get(v, f"$.{name}", "string")
-    digits = F.when((t == "STRING") & text.rlike(r"^[0-9]+\z"), text.try_cast("decimal(38,9)"))
+    # Decimals are judged by their digits: a cast would round a small fraction away.
+    whole = (t == "DOUBLE") | text.rlike(r"^-?[0-9]+(\.0*)?\z")
+    numeric = F.when((t.isin("BIGINT", "DOUBLE") | t.startswith("DECIMAL")) & whole,
+                     F.try_variant_get(v, f"$.{name}", "double"))
+    digits = F.when((t == "STRING") & text.rlike(r"^[0-9]+\z"), text.try_cast("double"))
     value = F.coalesce(numeric, digits)
     ok = (value == F.floor(value)) & value.between(low, high)
     return F.when(ok, value.cast("int"))

@@ -1,4 +1,4 @@
-"""Joins: keyed inner joins, cogroup, cartesian product, positional zip and
+"""Joins: keyed inner joins, cogroup, positional zip and
 size-checked broadcast lookups."""
 
 from __future__ import annotations
@@ -59,12 +59,6 @@ def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str],
                          F.coalesce(F.col(f"_r.{right_out}"), empty_r).alias(right_out))
 
 
-def cartesian(left: DataFrame, right: DataFrame) -> DataFrame:
-    """All pairs of rows. Output size is the product of the inputs: use only
-    when both sides are known to be small."""
-    return left.crossJoin(right)
-
-
 def zip_rows(left: DataFrame, right: DataFrame, left_order: Sequence[str],
              right_order: Sequence[str]) -> DataFrame:
     """Pair the i-th row of ``left`` with the i-th row of ``right``.

@@ -89,18 +89,3 @@ def partition_profile(df: DataFrame, n: int | None = None, out: str = "rows",
         return counts
     return (all_partitions(df.sparkSession, n, partition).join(counts, partition, "left")
             .select(partition, F.coalesce(F.col(out), F.lit(0)).cast("bigint").alias(out)))
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores before CPU-heavy row work.
-
-    A scan yields one partition per file split (for Parquet, per row group),
-    so a small input can land in one task and leave the other cores idle.
-    When the input has fewer partitions than the default parallelism the
-    rows are dealt round-robin over that many partitions; a large input
-    already has enough splits and is passed through without a shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

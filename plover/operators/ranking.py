@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plover.session import materialize
+
 
 def sort_by(df: DataFrame, *exprs: Column) -> DataFrame:
     """Total order on computed values (range-partitioned distributed sort)."""
@@ -55,51 +57,59 @@ def top_k_global(df: DataFrame, order_by: Sequence[Column], k: int,
     return top.withColumn(rank_col, F.row_number().over(w).cast("int"))
 
 
+def _store_in_order(df: DataFrame, order_by: Sequence[Column], partitions: int | None) -> DataFrame:
+    """Write ``df`` range-partitioned and sorted, with each row's partition
+    (``_pid``) and place in it (``_row``, from 0), and read it back.
+
+    Range partitioning samples its input, so computing it a second time can
+    cut the rows elsewhere. Everything that is counted per partition must
+    therefore come from one stored copy.
+    """
+    ranged = (df.repartitionByRange(partitions, *order_by) if partitions
+              else df.repartitionByRange(*order_by))
+    pid = F.spark_partition_id()
+    return materialize(
+        ranged.sortWithinPartitions(*order_by)
+        .withColumns({"_pid": pid, "_row": F.monotonically_increasing_id()})
+        .withColumn("_row", F.col("_row").bitwiseAND(F.lit((1 << 33) - 1).cast("bigint"))), "ordered-rows")
+
+
+def _before(totals: DataFrame, value: str) -> DataFrame:
+    """Per partition, the sum of ``value`` over all earlier ones (one small row each)."""
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select("_pid", F.coalesce(F.sum(value).over(earlier), F.lit(0)).alias("_offset"))
+
+
 def with_position(df: DataFrame, order_by: Sequence[Column], pos_col: str = "pos",
                   partitions: int | None = None) -> DataFrame:
     """Sort globally and number the rows 1, 2, 3, ... in that order.
 
     A window ``row_number`` with no partition would send every row to one
-    task. Instead the data is range-partitioned and sorted, each partition's
-    row count is computed (one small row per partition), prefix sums of those
-    counts give each partition's offset, and the offsets -- bounded by the
-    partition count -- are broadcast back. Rows come out in position order.
-    ``order_by`` must be a total order.
+    task. Instead the sorted rows are stored once, range-partitioned; the row
+    counts of the earlier partitions, bounded by the partition count, are
+    broadcast back and added to each row's place in its own. Rows come out in
+    position order. ``order_by`` must be a total order.
     """
-    ranged = (df.repartitionByRange(partitions, *order_by) if partitions
-              else df.repartitionByRange(*order_by))
-    ordered = (ranged.sortWithinPartitions(*order_by)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id()))
-    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-    return (ordered.join(F.broadcast(offsets.select("_pid", "_first", "_offset")), "_pid")
-            .withColumn(pos_col, F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1)
-            .drop("_pid", "_mid", "_first", "_offset"))
+    stored = _store_in_order(df, order_by, partitions)
+    offsets = _before(stored.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")), "_n")
+    return (stored.join(F.broadcast(offsets), "_pid")
+            .withColumn(pos_col, F.col("_offset") + F.col("_row") + 1)
+            .drop("_pid", "_row", "_offset").orderBy(pos_col))
 
 
 def cumulative_sum(df: DataFrame, order_by: Sequence[Column], value: str, out: str,
                    inclusive: bool = True) -> DataFrame:
     """Running total of ``value`` in a global order, without a single-task window.
 
-    The same partition-offset scheme as ``with_position``: a windowed running
-    sum inside each range partition, plus the total of all earlier
-    partitions (one small row per partition, broadcast back). With
+    The same scheme as ``with_position``: a running sum inside each stored
+    range partition, plus the total of all earlier ones. With
     ``inclusive=False`` each row gets the total of the rows before it.
     """
-    ordered = df.repartitionByRange(*order_by).withColumn("_pid", F.spark_partition_id())
-    w = Window.partitionBy("_pid").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    local = ordered.withColumn("_run", F.sum(value).over(w))
-    totals = ordered.groupBy("_pid").agg(F.sum(value).alias("_tot"))
-    offsets = totals.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_tot").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
+    stored = _store_in_order(df, order_by, None)
+    w = Window.partitionBy("_pid").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    offsets = _before(stored.groupBy("_pid").agg(F.sum(value).alias("_tot")), "_tot")
     running = F.col("_offset") + F.col("_run")
     if not inclusive:
         running = running - F.col(value)
-    return (local.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
-            .withColumn(out, running).drop("_pid", "_run", "_offset"))
+    return (stored.withColumn("_run", F.sum(value).over(w)).join(F.broadcast(offsets), "_pid")
+            .withColumn(out, running).drop("_pid", "_row", "_run", "_offset"))

@@ -27,7 +27,7 @@ from plover.operators.layout import coalesce_partitions, rebalance, with_partiti
 from plover.operators.metrics import observe
 from plover.operators.ranking import top_k_per_group, with_position
 from plover.operators.sampling import sample_rows
-from plover.session import new_run_dir, ship_package
+from plover.session import materialize, new_run_dir, ship_package
 from plover.sinks.files import write_text_lines
 from plover.sources.tables import read_table
 from plover.sources.text import read_text
@@ -45,9 +45,10 @@ def click_log(spark: SparkSession, root: str) -> DataFrame:
     return raw_click_log(spark, root)
 
 
-def clicks_table(spark: SparkSession, root: str) -> DataFrame:
-    """Typed clicks of the log under ``root`` (accepted rows, repeats kept)."""
-    return accepted_clicks(click_log(spark, root))
+def clicks_table(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Typed clicks of the log under ``root`` (accepted rows, repeats kept):
+    the named columns, or all."""
+    return accepted_clicks(click_log(spark, root), list(columns))
 
 
 def ad_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -285,20 +286,20 @@ def clicks_for_province(spark: SparkSession, root: str, province: str | None = N
 
 def clicks_per_city(spark: SparkSession, root: str) -> DataFrame:
     """Click totals per (province, city), combined within and across tasks."""
-    return count_by_key(clicks_table(spark, root), ["province", "city"], "clicks")
+    return count_by_key(clicks_table(spark, root, "province", "city"), ["province", "city"], "clicks")
 
 
 def province_click_share(spark: SparkSession, root: str) -> DataFrame:
     """Each province's clicks and share of all accepted clicks."""
-    clicks = clicks_table(spark, root)
-    total = clicks.agg(F.count(F.lit(1))).scalar()
-    return (count_by_key(clicks, ["province"], "clicks")
-            .withColumn("share", F.col("clicks").cast("double") / total.cast("double")))
+    counts = count_by_key(clicks_table(spark, root, "province"), ["province"], "clicks")
+    total = F.sum("clicks").over(Window.partitionBy(F.lit(1)))  # over one row per province
+    return counts.withColumn("share", F.col("clicks").cast("double") / total.cast("double"))
 
 
 def daily_active_users_per_province(spark: SparkSession, root: str) -> DataFrame:
     """Distinct clicking users and clicks per UTC day and province."""
-    clicks = clicks_table(spark, root).withColumn("day", utc_day(F.col("event_ts")))
+    clicks = (clicks_table(spark, root, "event_ts", "province", "user_id")
+              .withColumn("day", utc_day(F.col("event_ts"))))
     return clicks.groupBy("day", "province").agg(F.count_distinct("user_id").alias("users"),
                                                  F.count(F.lit(1)).alias("clicks"))
 
@@ -393,14 +394,14 @@ def user_click_sessions(spark: SparkSession, root: str) -> DataFrame:
 def ad_label_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Each accepted click with its ad's label; the catalog is broadcast after a
     size check, so the click side is joined in place without a shuffle."""
-    clicks = clicks_table(spark, root).select("file_name", "line_no", "ad_id")
+    clicks = clicks_table(spark, root, "file_name", "line_no", "ad_id")
     labels = ad_catalog(spark, root).select("ad_id", "label")
     return broadcast_lookup(clicks, labels, "ad_id").select("file_name", "line_no", "ad_id", "label")
 
 
 def clicks_by_category_per_province(spark: SparkSession, root: str) -> DataFrame:
     """Clicks per (province, category); uncatalogued ads under a null category."""
-    clicks = clicks_table(spark, root).select("province", "ad_id")
+    clicks = clicks_table(spark, root, "province", "ad_id")
     cats = ad_catalog(spark, root).select("ad_id", "category")
     joined = broadcast_lookup(clicks, cats, "ad_id", "left")
     return count_by_key(joined, ["province", "category"], "clicks")
@@ -409,27 +410,25 @@ def clicks_by_category_per_province(spark: SparkSession, root: str) -> DataFrame
 def province_category_grid(spark: SparkSession, root: str) -> DataFrame:
     """Clicks for every (province, category) pair, zeros included.
 
-    Pivoting on the catalog's (small, bounded) category list gives every
-    province a cell for every category without building a cross product;
-    the cells are then unpivoted back to rows and empty ones set to 0.
+    Clicks are counted per pair first. Every province then gets the catalog's
+    categories, an array no longer than the catalog, and the counts are joined
+    to those cells; categories stay rows, so their names are free.
     """
-    clicks = clicks_table(spark, root).select("province", "ad_id")
+    clicks = clicks_table(spark, root, "province", "ad_id")
     catalog = ad_catalog(spark, root).select("ad_id", "category")
-    categories = sorted(r[0] for r in catalog.where(F.col("category").isNotNull())
-                        .select("category").distinct().collect())
-    joined = broadcast_lookup(clicks, catalog, "ad_id", "left")
-    if not categories:
-        return joined.sparkSession.createDataFrame([], "province string, category string, clicks bigint")
-    wide = joined.groupBy("province").pivot("category", categories).agg(F.count(F.lit(1)))
-    cells = [F.struct(F.lit(c).alias("category"), F.col(f"`{c}`").alias("clicks")) for c in categories]
-    return (wide.select("province", F.explode(F.array(*cells)).alias("cell"))
-            .select("province", F.col("cell.category").alias("category"),
-                    F.coalesce(F.col("cell.clicks"), F.lit(0)).cast("bigint").alias("clicks")))
+    counts = materialize(count_by_key(broadcast_lookup(clicks, catalog, "ad_id", "left"),
+                                      ["province", "category"], "clicks"), "category-counts")
+    categories = [r[0] for r in catalog.where(F.col("category").isNotNull()).select("category").distinct().collect()]
+    names = F.array(*map(F.lit, categories)).cast("array<string>")
+    cells = counts.select("province").distinct().select("province", F.explode(names).alias("category"))
+    same = cells["province"].eqNullSafe(counts["province"]) & (cells["category"] == counts["category"])
+    return (cells.join(counts, same, "left")
+            .select(cells["province"], cells["category"], F.coalesce("clicks", F.lit(0)).alias("clicks")))
 
 
 def advertiser_click_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Advertisers ranked by clicks on their ads (then name), with distinct users."""
-    clicks = clicks_table(spark, root).select("ad_id", "user_id")
+    clicks = clicks_table(spark, root, "ad_id", "user_id")
     adv = ad_catalog(spark, root).select("ad_id", "advertiser")
     per_adv = (broadcast_lookup(clicks, adv, "ad_id")
                .groupBy("advertiser")
@@ -507,7 +506,8 @@ def export_clicks_as_text(spark: SparkSession, root: str) -> DataFrame:
     """Export the typed clicks as text into a new folder and read them back."""
     out = new_run_dir(spark, "export-clicks")
     export_clicks(clicks_table(spark, root), out)
-    return read_text(spark, out).withColumnRenamed("value", "line")
+    # Only a line feed ends a line: fields may hold a carriage return.
+    return spark.read.option("lineSep", "\n").text(out).withColumnRenamed("value", "line")
 
 
 def compact_click_files(spark: SparkSession, root: str, n: int = 4) -> DataFrame:

@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plover.operators.aggregates import count_by_key
+from plover.operators.components import connected_components
 from plover.plans.clicks import click_log, clicks_table, dedup_clicks, heavy_users
 from plover.session import materialize
 
@@ -29,32 +29,18 @@ def user_ad_edges(clicks: DataFrame) -> DataFrame:
     return clicks.select("user_id", "ad_id").distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label each ad with the smallest ad id reachable from it.
+def ad_components(edges: DataFrame) -> DataFrame:
+    """Label each ad with the smallest ad id (as text) reachable from it.
 
-    Min-label propagation on the bipartite graph: each user takes the
-    smallest label among its ads, then each ad the smallest label among its
-    users (and its own). Rounds repeat until no label changes; the number of
-    rounds is about half the graph's diameter.
+    Users and ads become nodes of one graph, numbered by 64-bit hashes, and
+    the graph is contracted until no link is left, however long its chains.
     """
-    edges = materialize(edges, "cc-edges")
-    labels = edges.select("ad_id").distinct().withColumn("label", F.col("ad_id"))
-    for _ in range(max_rounds):
-        user_label = (edges.join(labels, "ad_id").groupBy("user_id")
-                      .agg(F.min("label").alias("ulabel")))
-        proposed = (edges.join(user_label, "user_id").groupBy("ad_id")
-                    .agg(F.min("ulabel").alias("proposed")))
-        new = (labels.join(proposed, "ad_id", "left")
-               .select("ad_id", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                       (F.col("proposed") < F.col("label")).alias("_changed")))
-        new = materialize(new, "cc-labels")
-        changed = new.where(F.col("_changed")).limit(1).count()
-        labels = new.drop("_changed")
-        if not changed:
-            break
-    sizes = count_by_key(labels, ["label"], "size")
-    return (labels.join(sizes, "label")
-            .select("ad_id", F.col("label").alias("component"), "size"))
+    nodes = materialize(edges.select("ad_id", F.xxhash64("ad_id").alias("ad"),
+                                     F.xxhash64(F.lit("user"), "user_id").alias("user")), "component-nodes")
+    groups = connected_components(nodes.select("ad", "user")).withColumnRenamed("node", "ad")
+    ads = nodes.select("ad_id", "ad").distinct().join(groups, "ad").select("ad_id", F.col("component").alias("group"))
+    labels = ads.groupBy("group").agg(F.min("ad_id").alias("component"), F.count(F.lit(1)).alias("size"))
+    return ads.join(labels, "group").select("ad_id", "component", "size")
 
 
 def ad_coclick_components(spark: SparkSession, root: str) -> DataFrame:
@@ -62,10 +48,10 @@ def ad_coclick_components(spark: SparkSession, root: str) -> DataFrame:
     (non-heavy) users who clicked both."""
     heavy = heavy_users(dedup_clicks(click_log(spark, root))).select("user_id")
     edges = user_ad_edges(clicks_table(spark, root)).join(heavy, "user_id", "left_anti")
-    return connected_components(edges)
+    return ad_components(edges)
 
 
-def pagerank_bipartite(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-11,
+def pagerank_bipartite(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10,
                        max_rounds: int = 300, durable_every: int = 4) -> tuple[DataFrame, DataFrame]:
     """Stationary PageRank over an undirected user-ad graph.
 
@@ -75,8 +61,9 @@ def pagerank_bipartite(edges: DataFrame, damping: float = DAMPING, tol: float =
     point as the plain power iteration in about half the rounds. Rounds are
     cached; every ``durable_every`` rounds the ranks are written to the
     shared folder and read back, which bounds both the plan depth and the
-    work a lost executor can cost. Stops when the largest change of a round
-    is below ``tol``. Returns (user ranks, ad ranks).
+    work a lost executor can cost. Stops when the changes of a round sum to
+    less than ``tol`` (all scores sum to 1), and raises when they do not within
+    ``max_rounds``. Returns (user ranks, ad ranks).
     """
     edges = materialize(edges, "pr-edges")
     users = materialize(edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("deg")), "pr-users")
@@ -107,7 +94,7 @@ def pagerank_bipartite(edges: DataFrame, damping: float = DAMPING, tol: float =
         ads = step(ads, "ad_id", users, "user_id")
         ads = materialize(ads, "pr-ads") if durable else ads.cache()
         delta = (users.select("delta").unionByName(ads.select("delta"))
-                 .agg(F.max("delta")).first()[0] or 0.0)
+                 .agg(F.sum("delta")).first()[0] or 0.0)
         if durable:
             for old in cached:
                 old.unpersist()
@@ -117,6 +104,8 @@ def pagerank_bipartite(edges: DataFrame, damping: float = DAMPING, tol: float =
         users, ads = users.drop("delta"), ads.drop("delta")
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {max_rounds} rounds")
     log.info("pagerank stopped after %d rounds", round_no + 1)
     return users.select("user_id", F.col("r").alias("score")), ads.select("ad_id", F.col("r").alias("score"))
 

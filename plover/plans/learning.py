@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover.operators.joins import broadcast_lookup
-from plover.plans.clicks import ad_catalog, clicks_table, utc_day
+from plover.plans.clicks import ad_catalog, click_log, clicks_table, utc_day
 from plover.plans.profiles import current_profiles
 from plover.sources.tables import read_table
 
@@ -128,12 +128,11 @@ def cluster_provinces_by_ad_mix(spark: SparkSession, root: str, k: int = 4,
 # Hourly click forecast
 
 
-def forecast_hourly_clicks(spark: SparkSession, root: str, history_days: int = 28) -> DataFrame:
+def forecast_hourly_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Next-day hourly clicks per province.
 
     The forecast for hour h of the day after the last event day is the
-    province's mean clicks at hour h over the last ``history_days`` days,
-    scaled by the ratio of the same weekday's level to the overall level
+    province's mean clicks at hour h over all days of the log, scaled by the ratio of the same weekday's level to the overall level
     (a seasonal-naive model with a weekday factor). Hours without history
     forecast 0.
     """
@@ -141,14 +140,15 @@ def forecast_hourly_clicks(spark: SparkSession, root: str, history_days: int = 2
         "province", utc_day(F.col("event_ts")).alias("day"),
         F.floor(F.pmod(F.unix_micros("event_ts"), F.lit(86_400_000_000)) / F.lit(3_600_000_000))
         .cast("int").alias("hour"))
-    last_day = clicks.agg(F.max("day")).first()[0]
+    # A click cannot have happened after the last line arrived; such days are wrong clocks.
+    last_arrival = click_log(spark, root).agg(F.max(utc_day(F.col("arrived_at")))).first()[0]
+    clicks = clicks.where(F.col("day") <= F.lit(last_arrival))
+    first_day, last_day = clicks.agg(F.min("day"), F.max("day")).first()
     if last_day is None:
         return spark.createDataFrame([], "province string, hour_start timestamp, forecast double")
     target = last_day + dt.timedelta(days=1)
-    first = last_day - dt.timedelta(days=history_days - 1)
-    hist = clicks.where(F.col("day") >= F.lit(first))
-    per_day_hour = hist.groupBy("province", "day", "hour").agg(F.count(F.lit(1)).alias("n"))
-    days = F.lit(float(history_days))
+    per_day_hour = clicks.groupBy("province", "day", "hour").agg(F.count(F.lit(1)).alias("n"))
+    days = F.lit(float((last_day - first_day).days + 1))
     hourly = per_day_hour.groupBy("province", "hour").agg((F.sum("n") / days).alias("base"))
     daily = per_day_hour.groupBy("province", "day").agg(F.sum("n").alias("n"))
     wd = target.isoweekday() % 7 + 1

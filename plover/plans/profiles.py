@@ -9,14 +9,13 @@ their users' clicks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plover.functions.clicklog import accepted_clicks
 from plover.functions.profiles import (ISO_INSTANT, instant_field, integer_field, json_objects,
                                        json_type, lenient_age, string_array_field, string_field)
 from plover.operators.aggregates import exact_mean
-from plover.operators.ranking import with_position
 from plover.operators.sets import intersection, subtract
 from plover.operators.tables import global_view, sql_over_view
 from plover.session import new_run_dir, ship_package
@@ -206,22 +205,17 @@ def history(records: DataFrame) -> DataFrame:
     """Profile versions with validity intervals.
 
     One version per (user, updated_at): the record with the largest line_id
-    and record_no. Versions are numbered in (user, updated_at) order without
-    a per-user window, and each is joined to the next number to close its
-    interval; the last version of a user stays open (``valid_to`` null).
+    and record_no. A version ends where the user's next one begins; the last
+    stays open (``valid_to`` null).
     """
     versions = (records.groupBy("user_id", "updated_at")
                 .agg(F.max(F.struct("line_id", "record_no", "name", "age", "sex", "province"))
                      .alias("b"))
                 .select("user_id", F.col("updated_at").alias("valid_from"), "b.*"))
-    numbered = with_position(versions, [F.asc("user_id"), F.asc("valid_from")], "_pos")
-    nxt = numbered.select((F.col("_pos") - 1).alias("_pos"), F.col("user_id").alias("_next_user"),
-                          F.col("valid_from").alias("_next_from"))
-    joined = numbered.join(nxt, "_pos", "left")
-    valid_to = F.when(F.col("_next_user") == F.col("user_id"), F.col("_next_from"))
-    return joined.select("user_id", "valid_from", valid_to.alias("valid_to"),
-                         valid_to.isNull().alias("is_current"),
-                         "name", "age", "sex", "province", "line_id")
+    valid_to = F.lead("valid_from").over(Window.partitionBy("user_id").orderBy("valid_from"))
+    return (versions.withColumn("valid_to", valid_to)
+            .select("user_id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
+                    "name", "age", "sex", "province", "line_id"))
 
 
 def merge_into_history(current_history: DataFrame, records: DataFrame) -> DataFrame:
@@ -301,7 +295,7 @@ def users_with_clicks_and_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sex_norm(sex):
-    trimmed = F.trim(sex)
+    trimmed = F.regexp_replace(sex, r"(?U)^\s+|\s+\z", "")
     return (F.when(trimmed.isin(*FEMALE_SPELLINGS), F.lit("F"))
              .when(trimmed.isin(*MALE_SPELLINGS), F.lit("M")))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from plover.operators.aggregates import group_by_expr
 from plover.operators.joins import cogroup
-from plover.operators.layout import (glom, partition_by_expr, partition_by_key,
+from plover.operators.layout import (glom, partition_by_key,
                                      partition_profile, with_partition_id)
 from plover.operators.ranking import cumulative_sum, with_position
 from plover.operators.sets import union_all
@@ -253,12 +253,6 @@ def rows_per_partition_report(spark: SparkSession, root: str, n: int = 4) -> Dat
     return partition_profile(place_by_id_mod(students(spark, root), n), n, "rows", "partition")
 
 
-def place_all_in_one_partition(spark: SparkSession, root: str, n: int = 3,
-                               target: int = 1) -> DataFrame:
-    """Place rows by a caller's rule; here every row goes to partition ``target``."""
-    return partition_by_expr(students(spark, root).select(*STUDENT_COLUMNS), n, F.lit(target))
-
-
 def export_students(spark: SparkSession, students_df: DataFrame, folder: str) -> DataFrame:
     """Hand each partition of the register to a per-partition store writer and
     return what the store holds afterwards."""

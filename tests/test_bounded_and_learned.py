@@ -114,7 +114,7 @@ def test_connected_components_match_union_find(spark):
     # Made-up click edges: two components and an isolated ad pair.
     edges = [(1, "10"), (1, "2"), (2, "2"), (2, "7"), (3, "9"), (3, "30"), (4, "5")]
     df = spark.createDataFrame(edges, "user_id bigint, ad_id string")
-    got = {r.ad_id: (r.component, r.size) for r in graph.connected_components(df).collect()}
+    got = {r.ad_id: (r.component, r.size) for r in graph.ad_components(df).collect()}
     assert got == _components(edges)
 
 

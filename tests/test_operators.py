@@ -38,68 +38,79 @@ def test_projection_filter_and_params(spark):
 
 
 def test_map_values_and_flat_map(spark):
-    kv = from_values(spark, [(1, "a"), (1, "d"), (2, "b"), (3, "c")], "k int, v string")
-    out = transforms.map_values(kv, "v", F.concat("v", F.lit("|||")))
-    assert sorted(map(tuple, out.collect())) == [(1, "a|||"), (1, "d|||"), (2, "b|||"), (3, "c|||")]
+    kv = from_values(spark, [(7, "p"), (7, "q"), (9, "r")], "k int, v string")
+    out = transforms.map_values(kv, "v", F.concat("v", F.lit("-x")))
+    assert sorted(map(tuple, out.collect())) == [(7, "p-x"), (7, "q-x"), (9, "r-x")]
     nested = from_values(spark, [([1, 2],), ([],), (None,), ([3],)], "a array<int>")
     assert sorted(vals(transforms.flat_map(nested, "a"))) == [1, 2, 3]
 
 
 def test_keyed_aggregates(spark):
-    words = from_values(spark, [(w,) for w in ["one", "two", "two", "three", "three", "three"]],
+    words = from_values(spark, [(w,) for w in ["oak", "elm", "elm", "fir", "fir", "fir", "fir"]],
                         "word string")
-    assert dict(map(tuple, agg.count_by_key(words, ["word"]).collect())) == {"one": 1, "two": 2, "three": 3}
-    kv = from_values(spark, [("a", 3, 0), ("a", 2, 0), ("c", 4, 0), ("b", 3, 1), ("c", 6, 1), ("c", 8, 1)],
+    assert dict(map(tuple, agg.count_by_key(words, ["word"]).collect())) == {"oak": 1, "elm": 2, "fir": 4}
+    kv = from_values(spark, [("x", 5, 0), ("x", 9, 0), ("z", 1, 0), ("y", 2, 1), ("z", 7, 1), ("z", 6, 1)],
                      "k string, v int, bucket int")
     assert dict(map(tuple, agg.reduce_by_key(kv, ["k"], total=F.sum("v")).collect())) == \
-        {"a": 5, "b": 3, "c": 18}
+        {"x": 14, "y": 2, "z": 14}
     two = agg.two_level_aggregate(kv, ["k"], "bucket", F.max("v"), F.sum, "out")
-    assert dict(map(tuple, two.collect())) == {"a": 3, "b": 3, "c": 12}
+    assert dict(map(tuple, two.collect())) == {"x": 9, "y": 2, "z": 8}
     with_nulls = from_values(spark, [("a", None), ("a", None), ("b", 1)], "k string, v int")
     assert dict(map(tuple, agg.fold_by_key(with_nulls, ["k"], "v", 0, "t").collect())) == {"a": 0, "b": 1}
     grouped = agg.group_by_key(from_values(spark, [("a", 2), ("a", None), ("a", 1)], "k string, v int"),
                                ["k"], "v", total="t").first()
     assert grouped["values"] == [None, 1, 2] and grouped["t"] == 3
-    scores = from_values(spark, [("a", 88), ("a", 91), ("a", 95), ("b", 95), ("b", 93), ("b", 98)],
+    scores = from_values(spark, [("p", 10), ("p", 20), ("p", 40), ("q", 5), ("q", 6)],
                          "k string, v int")
     means = {r.k: r.mean for r in agg.mean_by_key(scores, ["k"], "v").collect()}
-    assert means == pytest.approx({"a": 274 / 3, "b": 286 / 3})
+    assert means == pytest.approx({"p": 70 / 3, "q": 5.5})
 
 
 def test_group_by_expr_keeps_sign_of_remainder(spark):
-    df = from_values(spark, [(v,) for v in [-3, -2, 1, 2, 3]], "v int")
+    df = from_values(spark, [(v,) for v in [-7, -4, 5, 8, 11]], "v int")
     got = {r.k: r.values for r in agg.group_by_expr(df, F.col("v") % 2, "k", "v").collect()}
-    assert got == {-1: [-3], 0: [-2, 2], 1: [1, 3]}
+    assert got == {-1: [-7], 0: [-4, 8], 1: [5, 11]}
 
 
 def test_distinct_and_exact_mean(spark):
-    df = from_values(spark, [(v,) for v in [1, 2, 3, 4, 4, 4, 4, 6, 6, 1, 6, 6]], "v int")
-    assert sorted(vals(agg.distinct_rows(df))) == [1, 2, 3, 4, 6]
-    m = agg.exact_mean(from_values(spark, [(3,), (4,), (8,), (2,), (None,)], "v int"), "v").first()
-    assert (m.n, int(m.sum), m.mean) == (4, 17, 4.25)
+    df = from_values(spark, [(v,) for v in [5, 5, 8, 9, 9, 2]], "v int")
+    assert sorted(vals(agg.distinct_rows(df))) == [2, 5, 8, 9]
+    m = agg.exact_mean(from_values(spark, [(5,), (6,), (10,), (12,), (None,)], "v int"), "v").first()
+    assert (m.n, int(m.sum), m.mean) == (4, 33, 8.25)
     empty = agg.exact_mean(from_values(spark, [], "v int"), "v").first()
     assert empty.n == 0 and empty.mean is None
 
 
 def test_side_metrics(spark):
-    df = from_values(spark, [("1h",), ("2",), ("3",), ("4h",)], "v string")
-    assert metrics.accumulate_sum(from_range(spark, 1, 4), "v").first()[0] == 10
+    df = from_values(spark, [("hat",), ("sun",), ("rain",), ("path",)], "v string")
+    assert metrics.accumulate_sum(from_range(spark, 1, 6), "v").first()[0] == 21
     observed, obs = metrics.observe_matches(df, "v", F.col("v").contains("h"))
     assert observed.count() == 4
-    assert sorted(obs.get["matches"]) == ["1h", "4h"]
+    assert sorted(obs.get["matches"]) == ["hat", "path"]
 
 
 def test_sorting_and_positions(spark):
-    df = from_values(spark, [(v,) for v in [1, 3, -1, 3, 3, 5, 2, 0]], "v int")
-    assert vals(ranking.sort_by(df, F.col("v"))) == [-1, 0, 1, 2, 3, 3, 3, 5]
-    kv = from_values(spark, [(3, "aa"), (6, "cc"), (2, "bb"), (1, "dd")], "k int, v string")
-    assert vals(ranking.sort_by_key(kv, ["k"]), "v") == ["dd", "bb", "aa", "cc"]
+    df = from_values(spark, [(v,) for v in [7, -4, 7, 12, 0, -9]], "v int")
+    assert vals(ranking.sort_by(df, F.col("v"))) == [-9, -4, 0, 7, 7, 12]
+    kv = from_values(spark, [(30, "w"), (10, "x"), (20, "y")], "k int, v string")
+    assert vals(ranking.sort_by_key(kv, ["k"]), "v") == ["x", "y", "w"]
     big = from_range(spark, 1, 5000, 7).withColumn("key", (F.col("v") * 7919) % 5003)
     pos = ranking.with_position(big, [F.col("key"), F.col("v")], "pos", partitions=5).collect()
     assert [r.pos for r in pos] == list(range(1, 5001))
     assert [r.key for r in pos] == sorted(r.key for r in pos)
 
 
+def test_positions_of_many_wide_rows(spark):
+    n = 400_000
+    rows = spark.range(n).select(((F.col("id") * 7919) % n).alias("key"), F.repeat(F.lit("w"), 40).alias("wide"))
+    placed = ranking.with_position(rows, [F.col("key")], "pos").select("pos", "key").cache()
+    assert placed.agg(F.count("*"), F.count_distinct("pos"), F.count(F.when(F.col("pos") != F.col("key") + 1, 1))
+                      ).first() == (n, n, 0)
+    placed.unpersist()
+    total = ranking.cumulative_sum(rows.withColumn("one", F.lit(1)), [F.col("key")], "one", "before", inclusive=False)
+    assert total.where("before <> key").count() == 0 and total.count() == n
+
+
 def test_top_k_breaks_ties_with_order(spark):
     counts = from_values(spark, [("north", "7", 3), ("north", "5", 2), ("north", "10", 1),
                                  ("north", "9", 1), ("south", "5", 1)],
@@ -116,35 +127,34 @@ def test_set_operations_keep_bag_semantics(spark):
     left = from_values(spark, [(v,) for v in [1, 1, 2, 2, 3, None]], "v int")
     right = from_values(spark, [(1,), (None,)], "v int")
     assert sorted(vals(sets.subtract(left, right))) == [2, 2, 3]
-    a, b = from_range(spark, 1, 5), from_values(spark, [(v,) for v in [1, 4, 5, 6, 7]], "v bigint")
-    assert sorted(vals(sets.intersection(a, b))) == [1, 4, 5]
-    assert sorted(vals(sets.union_all(from_range(spark, 1, 5), from_range(spark, 6, 8)))) == list(range(1, 9))
+    a, b = from_range(spark, 10, 14), from_values(spark, [(v,) for v in [11, 14, 20]], "v bigint")
+    assert sorted(vals(sets.intersection(a, b))) == [11, 14]
+    assert sorted(vals(sets.union_all(from_range(spark, 10, 12), from_range(spark, 13, 16)))) == list(range(10, 17))
     with pytest.raises(ValueError):
         sets.union_all(from_range(spark, 1, 2), from_values(spark, [("x",)], "v string"))
 
 
 def test_joins(spark):
-    a = from_values(spark, [(1, "a"), (1, "b"), (3, "c")], "k int, v string")
-    b = from_values(spark, [(1, 4), (1, 5), (3, 6), (8, 8)], "k int, w int")
+    a = from_values(spark, [(2, "k"), (2, "m"), (5, "n")], "k int, v string")
+    b = from_values(spark, [(2, 70), (2, 71), (5, 72), (9, 73)], "k int, w int")
     assert joins.inner_join(a, b, ["k"]).count() == 5
     n1 = from_values(spark, [(None, "x")], "k int, v string")
     n2 = from_values(spark, [(None, 1)], "k int, w int")
     assert joins.inner_join(n1, n2, ["k"]).count() == 0
     assert joins.inner_join(n1, n2, ["k"], null_safe=True).count() == 1
-    a2 = from_values(spark, [(1, "a"), (2, "b"), (3, "c")], "k int, v string")
+    a2 = from_values(spark, [(2, "k"), (4, "m"), (5, "n")], "k int, v string")
     cg = {r.k: ([x.v for x in r.left], [x.w for x in r.right])
           for r in joins.cogroup(a2, b, ["k"], ["v"], ["w"]).collect()}
-    assert cg == {1: (["a"], [4, 5]), 2: (["b"], []), 3: (["c"], [6]), 8: ([], [8])}
-    assert joins.cartesian(from_range(spark, 1, 5), from_range(spark, 1, 5, name="u")).count() == 25
-    letters = from_values(spark, [(c,) for c in "abcde"], "c string")
-    zipped = joins.zip_rows(letters, from_range(spark, 1, 5), ["c"], ["v"])
-    assert sorted((r.c, r.v) for r in zipped.collect()) == [("a", 1), ("b", 2), ("c", 3), ("d", 4), ("e", 5)]
+    assert cg == {2: (["k"], [70, 71]), 4: (["m"], []), 5: (["n"], [72]), 9: ([], [73])}
+    letters = from_values(spark, [(c,) for c in "uvwx"], "c string")
+    zipped = joins.zip_rows(letters, from_range(spark, 1, 4), ["c"], ["v"])
+    assert sorted((r.c, r.v) for r in zipped.collect()) == [("u", 1), ("v", 2), ("w", 3), ("x", 4)]
     with pytest.raises(ValueError):
-        joins.zip_rows(letters, from_range(spark, 1, 4), ["c"], ["v"])
-    facts = from_values(spark, [(1, 1), (2, 2), (3, 3), (4, 4)], "k int, v int")
-    labels = from_values(spark, [(1, "a"), (2, "b"), (3, "c")], "k int, label string")
+        joins.zip_rows(letters, from_range(spark, 1, 3), ["c"], ["v"])
+    facts = from_values(spark, [(6, 60), (7, 70), (8, 80)], "k int, v int")
+    labels = from_values(spark, [(6, "low"), (8, "high")], "k int, label string")
     looked = joins.broadcast_lookup(facts, labels, "k")
-    assert sorted(map(tuple, looked.collect())) == [(1, 1, "a"), (2, 2, "b"), (3, 3, "c")]
+    assert sorted(map(tuple, looked.collect())) == [(6, 60, "low"), (8, 80, "high")]
     assert "BroadcastHashJoin" in looked._jdf.queryExecution().executedPlan().toString()
 
 
@@ -164,19 +174,19 @@ def test_layout_controls(spark):
 
 
 def test_tables_and_views(spark):
-    rows = [("lz", 2, 122), ("lzl", 2, 122), ("lzlzl", 2, 122), ("lzzllzzl", 2, 122)]
-    df = tables.name_columns(from_values(spark, rows, "a string, b int, c int"), ["name", "id", "money"])
-    assert df.columns == ["name", "id", "money"]
+    rows = [("ash", 4, 35), ("birch", 5, 60)]
+    df = tables.name_columns(from_values(spark, rows, "a string, b int, c int"), ["name", "id", "height"])
+    assert df.columns == ["name", "id", "height"]
     with pytest.raises(ValueError):
         tables.name_columns(df, ["x"])
-    assert vals(tables.select_by_position(df, 0)) == ["lz", "lzl", "lzlzl", "lzzllzzl"]
+    assert vals(tables.select_by_position(df, 0)) == ["ash", "birch"]
     assert tables.conform(df, "id int, name string").columns == ["id", "name"]
     with pytest.raises(ValueError):
         tables.conform(df, "id bigint, name string")
-    q = tables.sql_over_view(spark, df, "people", "SELECT name FROM people WHERE money > :m", {"m": 100})
-    assert q.count() == 4
+    q = tables.sql_over_view(spark, df, "people", "SELECT name FROM people WHERE height > :m", {"m": 40})
+    assert q.count() == 1
     name = tables.global_view(df, "people_all")
-    assert spark.newSession().sql(f"SELECT count(*) FROM {name}").first()[0] == 4
+    assert spark.newSession().sql(f"SELECT count(*) FROM {name}").first()[0] == 2
 
 
 def test_map_partitions_builds_once_per_partition(spark):
@@ -214,16 +224,16 @@ def test_parse_delimited_modes(spark):
 
 
 def test_json_readers(spark, tmp_path):
-    # Made-up user records: four pretty-printed objects back to back, as one file.
+    # Made-up user records: three pretty-printed objects back to back, as one file.
     text = "".join('{\n  "name": "%s",\n  "age": %d\n}\n' % (n, a)
-                   for n, a in [("Liu", 3), ("Li", 4), ("Zhang", 8), ("Wang", 2)])
+                   for n, a in [("Ada", 31), ("Bo", 47), ("Cyd", 20)])
     path = os.path.join(tmp_path, "users.json")
     with open(path, "w") as fh:
         fh.write(text)
     users = read_json(spark, path, layout="concatenated")
-    expected = [("Li", 4), ("Liu", 3), ("Wang", 2), ("Zhang", 8)]
+    expected = [("Ada", 31), ("Bo", 47), ("Cyd", 20)]
     assert sorted((r.name, r.age) for r in users.collect()) == expected
-    assert users.agg(F.avg("age")).first()[0] == 4.25
+    assert users.agg(F.avg("age")).first()[0] == pytest.approx(98 / 3)
     lines = spark.read.text(path)
     parsed = parse_json_lines(lines)
-    assert parsed.where("is_valid").count() == 0 and parsed.count() == 16
+    assert parsed.where("is_valid").count() == 0 and parsed.count() == 12

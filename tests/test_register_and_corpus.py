@@ -33,7 +33,6 @@ CASES = [
     (students.place_students_by_id_mod, students_sql.PLACE_STUDENTS_BY_ID_MOD),
     (students.student_ids_per_partition, students_sql.STUDENT_IDS_PER_PARTITION),
     (students.rows_per_partition_report, students_sql.ROWS_PER_PARTITION_REPORT),
-    (students.place_all_in_one_partition, students_sql.PLACE_ALL_IN_ONE_PARTITION),
 ]
 
 ORDERED = [
