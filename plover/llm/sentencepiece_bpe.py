@@ -192,7 +192,7 @@ def decode_column(ids: Column, model: bytes) -> Column:
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         decoder = _decoder(model)
-        return pa.array([decoder.decode(x.as_py()) if x.is_valid else None for x in lists], pa.string())
+        return pa.array([decoder.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in lists], pa.string())
 
     return decode(ids)
 
