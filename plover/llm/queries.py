@@ -40,9 +40,8 @@ def model_path() -> str:
 def token_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Encode and decode whole texts; counts and digests of the ids and the decoded text."""
     model = sentencepiece_bpe.read_model(path or model_path())
-    encoded = sentencepiece_bpe.tokenize(docs.select("doc_id", "text"), model)
-    decoded = sentencepiece_bpe.detokenize(encoded, model)
-    return decoded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
+    both = sentencepiece_bpe.round_trip(docs.select("doc_id", "text"), model)
+    return both.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
                           _joined_digest(F.col("token_ids"), " ").alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -192,11 +192,28 @@ def decode_column(ids: Column, model: bytes) -> Column:
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         decoder = _decoder(model)
-        return pa.array([decoder.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in lists], pa.string())
+        return pa.array([decoder.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in lists],
+                        pa.string())
 
     return decode(ids)
 
 
+def round_trip_column(text: Column, model: bytes) -> Column:
+    """``struct<ids, text>``: each text's token ids, and what they decode to.
+
+    Both come from one function: as two, the planner would encode every text
+    once for its ids and once more for the decoder.
+    """
+    @F.arrow_udf("struct<ids:array<int>,text:string>")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        encoder, decoder = _encoder(model), _decoder(model)
+        encoded = [encoder.encode(t.as_py()) for t in texts]
+        decoded = [decoder.decode(np.frombuffer(x, np.int32).tolist()) for x in encoded]
+        return pa.StructArray.from_arrays([_id_lists(encoded), pa.array(decoded, pa.string())], ["ids", "text"])
+
+    return encode_and_decode(text)
+
+
 def tokenize(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
     """Add the token ids of every document's whole text; all rows and columns stay.
 
@@ -210,3 +227,11 @@ def detokenize(docs: DataFrame, model: bytes, ids_col: str = "token_ids", text_c
     """Add the text that the ids of every row stand for; all rows and columns stay."""
     ship_package(docs.sparkSession)
     return docs.withColumn(text_col, decode_column(F.col(ids_col), model))
+
+
+def round_trip(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "token_ids",
+               decoded_col: str = "decoded") -> DataFrame:
+    """``tokenize`` and ``detokenize`` in one pass over the texts."""
+    ship_package(docs.sparkSession)
+    both = docs.withColumn("_both", round_trip_column(F.col(text_col), model))
+    return both.withColumns({ids_col: F.col("_both.ids"), decoded_col: F.col("_both.text")}).drop("_both")
