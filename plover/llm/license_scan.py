@@ -34,6 +34,8 @@ SPELLINGS = {
     "non infringement": "noninfringement", "copyright owner": "copyright holder", "copyright owners": "copyright holders",
     "merchantibility": "merchantability", "per cent": "percent",
 }
+# Texts without any of these hold none of the variants above.
+_VARIANT_STEM = r"(?i)licen|acknowl|organis|authoris|infring|owner|merchant|per[^\p{L}]+cent"
 _COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright[^\p{L}\p{N}\n]*(?:c\b|©|\d{4}|<)|\(c\)|©|all rights reserved).*$"
 _TITLE = r"\A(?:the )?[a-z0-9 ]{1,30} license (?=permission |redistribution |this software )"
 
@@ -46,9 +48,11 @@ def canonical(text: Column) -> Column:
     """
     bare = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _COPYRIGHT_LINE, "")
     spaced = F.trim(F.regexp_replace(bare, r"[^\p{L}\p{N}]+", " "))
+    respelled = spaced
     for variant, kept in SPELLINGS.items():
-        spaced = F.regexp_replace(spaced, rf"\b{variant}\b", kept)
-    return F.regexp_replace(spaced, _TITLE, "")
+        respelled = F.regexp_replace(respelled, rf"\b{variant}\b", kept)
+    respelled = F.regexp_replace(respelled, _TITLE, "")  # a title has the word license
+    return F.when(text.rlike(_VARIANT_STEM), respelled).otherwise(spaced)
 
 
 def digest(text: Column) -> Column:

@@ -68,7 +68,7 @@ def with_base_spans(df: DataFrame, text: Column) -> DataFrame:
     return df
 
 
-def train_markov(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
+def train_markov(samples: DataFrame, smoothing: float = 5.0) -> list[float]:
     """Log-likelihood ratios of all character pairs, from labelled samples.
 
     ``samples`` has string ``text`` and boolean ``is_random``; characters
@@ -83,11 +83,13 @@ def train_markov(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
              .groupBy("is_random", "pair").count())
     counts = {(r.is_random, r.pair): r["count"] for r in pairs.collect()}  # at most two for each pair of characters
 
-    def chance(is_random: bool, a: str) -> list[float]:
-        row = [counts.get((is_random, a + b), 0) + smoothing for b in ALPHABET]
-        return [log(x / sum(row)) for x in row]
+    def steps(is_random: bool) -> list[list[float]]:
+        table = [[counts.get((is_random, a + b), 0) for b in ALPHABET] for a in ALPHABET]
+        seen = [sum(column) + 0.5 for column in zip(*table)]
+        share = [n / sum(seen) for n in seen]  # rare pairs are judged by their second character alone
+        return [[log((n + smoothing * q) / (sum(row) + smoothing)) for n, q in zip(row, share)] for row in table]
 
-    return [r - o for a in ALPHABET for r, o in zip(chance(True, a), chance(False, a))]
+    return [r - o for random, other in zip(steps(True), steps(False)) for r, o in zip(random, other)]
 
 
 def log_ratio(token: Column, ratios: Sequence[float]) -> Column:
