@@ -90,13 +90,13 @@ def top_ads_per_province(spark: SparkSession, root: str, k: int = 3,
 
 
 def top_ads_from_text(spark: SparkSession, path: str, out_path: str, k: int = 3,
-                      min_partitions: int | None = None) -> DataFrame:
+                      min_partitions: int | None = None, line_sep: str | None = None) -> DataFrame:
     """Run the flagship on plain-text log files and write the result table.
 
     Lines are read as text (one row per line), malformed lines are skipped,
     and the ranked result is written as Parquet to ``out_path``.
     """
-    lines = read_text(spark, path, min_partitions).withColumnRenamed("value", "line")
+    lines = read_text(spark, path, min_partitions, line_sep).withColumnRenamed("value", "line")
     result = rank_top_ads(lines, k)
     result.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)

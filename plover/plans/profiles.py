@@ -18,7 +18,8 @@ from plover.functions.profiles import (ISO_INSTANT, instant_field, integer_field
 from plover.operators.aggregates import exact_mean
 from plover.operators.sets import intersection, subtract
 from plover.operators.tables import global_view, sql_over_view
-from plover.session import new_run_dir, ship_package
+from plover.session import materialize, new_run_dir, ship_package
+from plover.sinks.versions import merge_version
 from plover.sources.tables import read_table
 
 PROFILE_COLUMNS = ["user_id", "name", "age", "sex", "province", "updated_at", "tags",
@@ -190,15 +191,15 @@ def current_profiles(spark: SparkSession, root: str) -> DataFrame:
     return latest_per_user(kept_records(profile_lines(spark, root)))
 
 
-def upsert_user_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """Merge all deliveries into a current-profile table and return it.
+def upsert_user_profiles(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge all deliveries into the current-profile table in folder ``table`` and return it.
 
-    The table is written as a new snapshot; merging the same deliveries into
-    it again yields the same rows.
+    By default the table is a new one in the shared scratch space. Merging the
+    same deliveries again changes nothing.
     """
-    out = new_run_dir(spark, "current-profiles")
-    current_profiles(spark, root).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    records = kept_records(profile_lines(spark, root)).select(*PROFILE_COLUMNS)
+    return merge_version(spark, table or new_run_dir(spark, "current-profiles"), records.schema,
+                         lambda current: merge_profiles(current, records))
 
 
 def history(records: DataFrame) -> DataFrame:
@@ -238,9 +239,14 @@ def merge_into_history(current_history: DataFrame, records: DataFrame) -> DataFr
     return kept.unionByName(relinked.select(*kept.columns))
 
 
-def profile_history_intervals(spark: SparkSession, root: str) -> DataFrame:
-    """Full profile history per user as versions with validity intervals."""
-    return history(kept_records(profile_lines(spark, root)))
+def profile_history_intervals(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge all deliveries into the profile-history table in folder ``table`` and return it.
+
+    By default the table is a new one in the shared scratch space.
+    """
+    records = materialize(kept_records(profile_lines(spark, root)), "profile-records")
+    return merge_version(spark, table or new_run_dir(spark, "profile-history"), history(records).schema,
+                         lambda current: merge_into_history(current, records))
 
 
 def explode_profile_tags(spark: SparkSession, root: str) -> DataFrame:

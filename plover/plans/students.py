@@ -20,7 +20,7 @@ from plover.operators.layout import (glom, partition_by_key,
 from plover.operators.ranking import cumulative_sum, with_position
 from plover.operators.sets import union_all
 from plover.operators.tables import name_columns, select_by_position
-from plover.session import ensure_checkpoint_dir, new_run_dir
+from plover.session import materialize, new_run_dir
 from plover.sinks.callback import FolderStore, write_partitions
 from plover.sources.tables import read_table
 
@@ -202,31 +202,29 @@ def rows_to_merge(existing: DataFrame, pending: DataFrame) -> DataFrame:
 
 
 def merge_student_inserts_idempotent(spark: SparkSession, root: str) -> DataFrame:
-    """The pending rows an idempotent merge would insert."""
-    return rows_to_merge(students(spark, root), student_inserts(spark, root))
+    """Merge the pending rows into a copy of the register; the requests that were inserted."""
+    register = new_run_dir(spark, "register")
+    students(spark, root).write.mode("errorifexists").parquet(register)
+    return merge_into_register(spark, register, student_inserts(spark, root))
 
 
-def merge_into_register(spark: SparkSession, register_path: str, pending: DataFrame) -> int:
+def merge_into_register(spark: SparkSession, register_path: str, pending: DataFrame) -> DataFrame:
     """Merge pending rows into a Parquet student register, once per person.
 
     New rows get ids above the largest existing id and a null enrolment
     time. Rerunning with the same requests inserts nothing. Returns the
-    number of rows inserted.
+    requests that were inserted.
     """
     existing = spark.read.parquet(register_path)
     to_add = rows_to_merge(existing, pending)
     max_id = existing.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     numbered = with_position(to_add, [F.asc("batch_id"), F.asc("seq")], "_pos")
-    new_rows = numbered.select((F.lit(max_id) + F.col("_pos")).alias("id"), "name", "age", "sex",
-                               F.lit(None).cast("timestamp").alias("enrolled_at"))
-    # Fix the new rows (and their ids) before appending to the table they
-    # were computed from; the checkpoint lives in the shared folder.
-    ensure_checkpoint_dir(spark)
-    new_rows = new_rows.checkpoint(eager=True)
-    added = new_rows.count()
-    if added:
-        new_rows.write.mode("append").parquet(register_path)
-    return added
+    # Fix the new rows and their ids before appending to the table they were computed from.
+    inserted = materialize(numbered, "register-inserts")
+    (inserted.select((F.lit(max_id) + F.col("_pos")).alias("id"), "name", "age", "sex",
+                     F.lit(None).cast("timestamp").alias("enrolled_at"))
+     .write.mode("append").parquet(register_path))
+    return inserted.select("batch_id", "seq", *PERSON)
 
 
 # ---------------------------------------------------------------------------

@@ -20,7 +20,8 @@ from plover.operators.ranking import top_k_per_group
 from plover.plans.clicks import (SESSION_GAP_US, best_copies, ingest, ingested_clicks,
                                  ingested_quarantine, sessions, utc_day)
 
-TWO_HOURS_US = 2 * 3600 * 1_000_000
+HOUR_US = 3600 * 1_000_000
+TWO_HOURS_US = 2 * HOUR_US
 SESSION_SCHEMA = ("user_id bigint, session_start timestamp, session_end timestamp, clicks bigint, "
                   "distinct_ads bigint")
 
@@ -99,35 +100,40 @@ def read_top_ads(spark: SparkSession, result_dir: str) -> DataFrame:
 
 
 def start_hourly_clicks(stream: DataFrame, out_dir: str, checkpoint: str,
-                        allowed_lateness: str = "6 hours",
                         available_now: bool = True) -> StreamingQuery:
-    """Event-time hourly click counts per province, leaving out rows that
-    arrive more than two hours after their event time.
+    """Hourly click counts per province, leaving out rows that arrive more
+    than two hours after their event time.
 
-    The lateness rule is applied per row (``arrived_at - event_ts``), so the
-    counts do not depend on how rows are batched. The watermark on event
-    time bounds the state: once it passes an hour, that hour is final and its
-    state is dropped. Each trigger upserts the hours it changed.
+    Lateness is judged per row (``arrived_at - event_ts``), so the counts do
+    not depend on how rows are batched, and a line dated in the future cannot
+    push out the lines after it. Each trigger stores the counts of its own
+    rows; ``read_hourly_clicks`` adds them up.
     """
-    clicks = accepted_clicks(stream)
-    lag = F.unix_micros("arrived_at") - F.unix_micros("event_ts")
-    counts = (clicks.where(lag <= TWO_HOURS_US)
-              .withWatermark("event_ts", allowed_lateness)
-              .groupBy(F.window("event_ts", "1 hour").alias("w"), "province")
-              .agg(F.count(F.lit(1)).alias("clicks"))
-              .select(F.col("w.start").alias("window_start"), "province", "clicks"))
+    in_time = F.unix_micros("arrived_at") - F.unix_micros("event_ts") <= TWO_HOURS_US
 
     def run(batch: DataFrame, epoch: int) -> None:
-        _overwrite_batch(batch, out_dir, epoch)
+        counts = (accepted_clicks(batch)
+                  .groupBy(F.window("event_ts", "1 hour")["start"].alias("window_start"), "province")
+                  .agg(F.count_if(in_time).alias("clicks"), F.max("arrived_at").alias("last_arrival")))
+        _overwrite_batch(counts, out_dir, epoch)
+
+    return _start(stream, run, checkpoint, available_now=available_now)
 
-    return _start(counts, run, checkpoint, mode="update", available_now=available_now)
 
+def read_hourly_clicks(spark: SparkSession, out_dir: str, ended: bool = False) -> DataFrame:
+    """Counts of the hours that can no longer change.
 
-def read_hourly_clicks(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current hourly counts: the latest upsert of each (hour, province)."""
-    rows = spark.read.parquet(out_dir)
-    return (rows.groupBy("window_start", "province")
-            .agg(F.max_by("clicks", "batch").alias("clicks")))
+    An hour is final once a line has arrived two hours or more after its end,
+    as files land in order of arrival. When the log has ``ended``, every hour is.
+    """
+    parts = spark.read.parquet(out_dir)
+    hours = (parts.groupBy("window_start", "province").agg(F.sum("clicks").alias("clicks"))
+             .where(F.col("clicks") > 0))
+    if ended:
+        return hours
+    latest = parts.agg(F.max(F.unix_micros("last_arrival"))).first()[0]
+    final_at = F.unix_micros("window_start") + HOUR_US + TWO_HOURS_US
+    return hours.where(final_at <= F.lit(latest))
 
 
 # ---------------------------------------------------------------------------

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plover.functions.profiles import split_objects
 from plover.plans import profiles
+from plover.session import new_run_dir
 from tests import profile_reference as ref
 from tests.compare import norm
 
@@ -157,3 +158,11 @@ def test_history_merge_closes_previous_version(spark, root):
     merged = profiles.merge_into_history(profiles.history(early), late)
     assert _rows(merged) == _rows(full)
     assert _rows(profiles.merge_into_history(merged, late)) == _rows(full)
+
+
+@pytest.mark.parametrize("merge", [profiles.upsert_user_profiles, profiles.profile_history_intervals])
+def test_merging_the_same_deliveries_again_changes_nothing(spark, root, merge):
+    table = new_run_dir(spark, "merged-twice")
+    once = _rows(merge(spark, root, table))
+    assert once
+    assert _rows(merge(spark, root, table)) == once

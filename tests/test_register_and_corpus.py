@@ -70,8 +70,8 @@ def test_merge_into_register_is_idempotent(spark, sf001, tmp_path):
     students.students(spark, sf001).write.parquet(register)
     pending = students.student_inserts(spark, sf001)
     expected = students.rows_to_merge(students.students(spark, sf001), pending).count()
-    assert students.merge_into_register(spark, register, pending) == expected
-    assert students.merge_into_register(spark, register, pending) == 0
+    assert students.merge_into_register(spark, register, pending).count() == expected
+    assert students.merge_into_register(spark, register, pending).count() == 0
     table = spark.read.parquet(register)
     assert table.count() == students.students(spark, sf001).count() + expected
     assert table.select("id").distinct().count() == table.count()
