@@ -26,23 +26,32 @@ def _reject_constant(name: str):
     raise ValueError(f"non-standard JSON constant {name}")
 
 
-_DECODER = json.JSONDecoder(parse_constant=_reject_constant)
-
-
 def split_objects(body: str | None) -> list[str] | None:
-    """The top-level objects of ``body`` as text, or None when it is invalid."""
+    """The top-level objects of ``body`` as text, or None when it is invalid.
+
+    Where an object repeats a field name, the last value wins: such objects
+    are written anew, as ``VARIANT`` refuses repeated names.
+    """
     if body is None:
         return None
     pos = _JSON_WS.match(body, 0).end()
     if pos == len(body):
         return None
-    out = []
+    out, repeats = [], []
+
+    def last_value_wins(members: list[tuple[str, object]]) -> dict:
+        fields = dict(members)
+        if len(fields) < len(members):
+            repeats.append(len(out))
+        return fields
+
+    decoder = json.JSONDecoder(parse_constant=_reject_constant, object_pairs_hook=last_value_wins)
     try:
         while pos < len(body):
             if body[pos] != "{":
                 return None
-            _, end = _DECODER.raw_decode(body, pos)
-            out.append(body[pos:end])
+            value, end = decoder.raw_decode(body, pos)
+            out.append(json.dumps(value) if repeats and repeats[-1] == len(out) else body[pos:end])
             pos = _JSON_WS.match(body, end).end()
     except (ValueError, RecursionError):  # or nested too deeply for the parser
         return None

@@ -26,14 +26,3 @@ def accumulate_sum(df: DataFrame, value: str, out: str = "total") -> DataFrame:
 def accumulate_matches(df: DataFrame, value: str, predicate: Column) -> DataFrame:
     """The rows whose ``value`` satisfies ``predicate``, duplicates kept."""
     return df.where(predicate)
-
-
-def observe_matches(df: DataFrame, value: str, predicate: Column,
-                    name: str = "matches") -> tuple[DataFrame, Observation]:
-    """Gather matching values as a side list during another action.
-
-    The list lands on the driver, so use it only when the matches are known
-    to be few; ``accumulate_matches`` is the distributed form.
-    """
-    return observe(df, name, matches=F.collect_list(F.when(predicate, F.col(value))),
-                   n_matches=F.count(F.when(predicate, F.lit(1))))

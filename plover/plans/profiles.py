@@ -17,14 +17,17 @@ from plover.functions.profiles import (ISO_INSTANT, instant_field, integer_field
                                        json_type, lenient_age, string_array_field, string_field)
 from plover.operators.aggregates import exact_mean
 from plover.operators.sets import intersection, subtract
-from plover.operators.tables import global_view, sql_over_view
+from plover.operators.tables import conform, global_view, sql_over_view
 from plover.session import materialize, new_run_dir, ship_package
 from plover.sinks.versions import merge_version
-from plover.sources.tables import read_table
+from plover.sources.tables import TABLE_SCHEMAS, read_table
 
 PROFILE_COLUMNS = ["user_id", "name", "age", "sex", "province", "updated_at", "tags",
                    "line_id", "record_no"]
 
+PROFILE_RECORD = ("line_id bigint, record_no int, user_id bigint, name string, age int, sex string, "
+                  "province string, updated_at timestamp")
+
 # Sex spellings that normalise to F and to M (after trimming white space).
 FEMALE_SPELLINGS = ["F", "f", "女"]
 MALE_SPELLINGS = ["M", "m", "男"]
@@ -158,8 +161,13 @@ def conform_objects(objects: DataFrame) -> DataFrame:
 
 
 def conform_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """Every object of every valid delivery bound to the profile record type."""
-    return conform_objects(profile_objects(profile_lines(spark, root)))
+    """Every object of every valid delivery bound to the profile record type.
+
+    Names and types are checked against those of a delivery and of
+    ``PROFILE_RECORD`` before any row is read.
+    """
+    deliveries = conform(profile_lines(spark, root), TABLE_SCHEMAS["profile_lines"])
+    return conform(conform_objects(profile_objects(deliveries)), PROFILE_RECORD)
 
 
 # ---------------------------------------------------------------------------

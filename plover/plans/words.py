@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plover.functions.words import fold_word, words
 from plover.operators.aggregates import count_by_key
-from plover.operators.metrics import observe_matches
+from plover.operators.metrics import observe
 from plover.operators.ranking import top_k_global
 from plover.operators.transforms import flat_map
 from plover.session import new_run_dir
@@ -61,23 +61,22 @@ def top_words(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return ranked.select("rnk", "word", "n")
 
 
-def words_with_letter(occurrences: DataFrame, letter: str = "h") -> DataFrame:
-    """Occurrences whose text contains ``letter`` (case-sensitive)."""
-    return occurrences.where(F.col("word").contains(letter))
+def gather_words_with(occurrences: DataFrame, letter: str, out_dir: str) -> tuple[int, DataFrame]:
+    """Store all word occurrences and, in the same pass, set apart those with ``letter``.
 
-
-def words_containing_h(spark: SparkSession, root: str) -> DataFrame:
-    """Every word occurrence containing a lower-case h, duplicates kept."""
-    return words_with_letter(split_words(spark, root), "h")
+    Matching is case-sensitive. Returns the number of all occurrences and the
+    side table of the matches, duplicates kept.
+    """
+    marked = occurrences.withColumn("matches", F.coalesce(F.col("word").contains(letter), F.lit(False)))
+    counted, seen = observe(marked, "word-occurrences", n=F.count(F.lit(1)))
+    counted.write.mode("errorifexists").partitionBy("matches").parquet(out_dir)
+    stored = occurrences.sparkSession.read.schema(marked.schema).parquet(out_dir)
+    return seen.get["n"], stored.where("matches").drop("matches")
 
 
-def count_occurrences_gathering_h(spark: SparkSession, root: str):
-    """Count all word occurrences and, in the same pass, gather the words
-    containing h as a side list on the driver. Returns (count, matches)."""
-    occ = split_words(spark, root)
-    observed, obs = observe_matches(occ, "word", F.col("word").contains("h"), "words-with-h")
-    total = observed.count()
-    return total, obs.get["matches"]
+def words_containing_h(spark: SparkSession, root: str) -> DataFrame:
+    """Every word occurrence containing a lower-case h, set apart while the occurrences are stored."""
+    return gather_words_with(split_words(spark, root), "h", new_run_dir(spark, "words"))[1]
 
 
 def copy_lines(lines: DataFrame, out_dir: str, min_partitions: int = 1) -> None:

@@ -22,11 +22,18 @@ def test_ingest_rerun_adds_no_rows(spark, sf0001):
                                   + first["bad_user"])
 
 
-def test_side_list_of_words_with_h(spark, sf0001):
-    total, matches = words.count_occurrences_gathering_h(spark, sf0001)
-    assert total == words.split_words(spark, sf0001).count()
-    expected = sorted(r.word for r in words.words_containing_h(spark, sf0001).collect())
-    assert sorted(matches) == expected
+def test_side_table_of_words_with_h(spark, sf0001):
+    occurrences = words.split_words(spark, sf0001)
+    total, matches = words.gather_words_with(occurrences, "h", new_run_dir(spark, "words"))
+    every = [tuple(r) for r in occurrences.collect()]
+    assert total == len(every)
+    assert sorted(map(tuple, matches.collect())) == sorted(r for r in every if "h" in r[-1])
+
+
+def test_side_table_without_words(spark, sf0001):
+    none = words.split_words(spark, sf0001).where("word = ''")
+    total, matches = words.gather_words_with(none, "h", new_run_dir(spark, "words"))
+    assert (total, matches.count()) == (0, 0)
 
 
 def test_text_writer_refuses_existing_folder(spark, sf0001):

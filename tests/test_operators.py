@@ -84,9 +84,9 @@ def test_distinct_and_exact_mean(spark):
 def test_side_metrics(spark):
     df = from_values(spark, [("hat",), ("sun",), ("rain",), ("path",)], "v string")
     assert metrics.accumulate_sum(from_range(spark, 1, 6), "v").first()[0] == 21
-    observed, obs = metrics.observe_matches(df, "v", F.col("v").contains("h"))
+    observed, seen = metrics.observe(df, "letters", with_h=F.count_if(F.col("v").contains("h")))
     assert observed.count() == 4
-    assert sorted(obs.get["matches"]) == ["hat", "path"]
+    assert seen.get["with_h"] == 2
 
 
 def test_sorting_and_positions(spark):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from plover.functions.profiles import split_objects
 from plover.plans import profiles
 from plover.session import new_run_dir
+from plover.sources.tables import TABLE_SCHEMAS
 from tests import profile_reference as ref
 from tests.compare import norm
 
@@ -166,3 +167,19 @@ def test_merging_the_same_deliveries_again_changes_nothing(spark, root, merge):
     once = _rows(merge(spark, root, table))
     assert once
     assert _rows(merge(spark, root, table)) == once
+
+
+def test_last_value_of_a_repeated_field_wins(spark):
+    body = '{"user_id": 1, "name": "Ada", "updated_at": "2024-01-01T00:00:00Z", "name": "Eve"} {"user_id": 2}'  # made up
+    assert split_objects(body)[1] == '{"user_id": 2}'
+    when = dt.datetime(2024, 1, 1)
+    row = profiles.kept_records(spark.createDataFrame([(1, when, body)], TABLE_SCHEMAS["profile_lines"])).first()
+    assert (row.user_id, row.name) == (1, "Eve")
+
+
+def test_deliveries_of_another_type_are_refused_before_reading(spark):
+    out = new_run_dir(spark, "wrong-type")
+    wrong = spark.createDataFrame([("1", "{}")], "line_id string, body string")
+    wrong.write.parquet(f"{out}/profile_lines.parquet")
+    with pytest.raises(ValueError, match="line_id is string"):
+        profiles.conform_profiles(spark, out)
