@@ -5,6 +5,9 @@ its document and position. A passage of an item occurs in a document where the
 postings of its words line up: position in the document less position in the
 item is the same for all of them. Those lists are intersected from the rarest
 words on, so that common words are looked up only where rare ones already met.
+
+Near passages, with a few words put in, left out or swapped, are found in the
+same index: there the differences need only lie close together.
 """
 
 from __future__ import annotations
@@ -18,6 +21,12 @@ from plover.session import materialize
 WINDOW_WORDS = 13
 # Words per window, rarest first, that must line up before the others are read.
 LEAD_WORDS = 2
+# A near passage may lack one word in so many, and its words may be shifted
+# against each other by so many places.
+NEAR_LACKS_ONE_IN = 4
+NEAR_SHIFT = 4
+# Postings are looked up by stretches of so many words.
+_STRETCH = 32
 _NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -60,12 +69,13 @@ def build_index(docs: DataFrame, vocabulary: DataFrame, doc_id: str, text_col: s
     return materialize(postings, "decontamination-postings")
 
 
-def lead_words(items: DataFrame, postings: DataFrame, window: int) -> DataFrame:
+def lead_words(items: DataFrame, postings: DataFrame, window: int, near: bool = False) -> DataFrame:
     """The item words that are among the rarest of some window.
 
     Of every ``window`` consecutive words the ``LEAD_WORDS`` with the fewest
     postings are taken. An item with a word that the corpus lacks keeps it: no
-    posting will match there.
+    posting will match there. For ``near`` passages as many more are taken as
+    may be missing, so that ``LEAD_WORDS`` of them are always there.
     """
     counts = postings.where("word is not null").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     counted = items.join(counts, "word", "left").fillna(0, ["n"])
@@ -73,24 +83,22 @@ def lead_words(items: DataFrame, postings: DataFrame, window: int) -> DataFrame:
     windows = (counted.select("item", "length", "at", "word", "n", F.explode(F.sequence(
         F.greatest(F.lit(0), F.col("at") - size + 1), F.least(F.col("at"), F.col("length") - size))).alias("start")))
     rarest = Window.partitionBy("item", "start").orderBy("n", "at")
-    return (windows.withColumn("rank", F.row_number().over(rarest)).where(F.col("rank") <= LEAD_WORDS)
+    taken = LEAD_WORDS + (_may_lack(size) if near else 0)
+    return (windows.withColumn("rank", F.row_number().over(rarest)).where(F.col("rank") <= taken)
             .select("item", "length", "at", "word").distinct())
 
 
-def passage_hits(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text_col: str = "text",
-                 item_id: str = "item_id", item_text: str = "text",
-                 window: int = WINDOW_WORDS) -> tuple[DataFrame, DataFrame]:
-    """All exact occurrences of benchmark passages, and the documents' lengths.
+def _may_lack(size: Column) -> Column:
+    return F.floor(size / NEAR_LACKS_ONE_IN).cast("int")
 
-    The first table has a row ``(row, at, item_id)`` for every document word
-    that lies in an occurrence of ``window`` consecutive words of an item (of
-    the whole item, if it is shorter). The second has ``(row, doc_id, n_words)``
-    for every document.
-    """
-    items = materialize(item_words(benchmark, item_id, item_text), "decontamination-items")
-    postings = build_index(docs, items, doc_id, text_col)
-    lengths = postings.where("word is null").select("row", "doc_id", F.col("at").cast("bigint").alias("n_words"))
 
+def passage_hits(postings: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """All exact occurrences of benchmark passages in the index.
+
+    There is a row ``(row, at, item_id)`` for every document word that lies in
+    an occurrence of ``window`` consecutive words of an item (of the whole
+    item, if it is shorter).
+    """
     lead = lead_words(items, postings, window)
     needed = F.least(F.lit(LEAD_WORDS), F.lit(window), F.first("length"))
     placed = (broadcast_lookup(postings.where("word is not null").withColumnRenamed("at", "doc_at").drop("doc_id"),
@@ -109,15 +117,56 @@ def passage_hits(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     place = Window.partitionBy("row", "item", "shift")
     runs = aligned.withColumn("run", F.col("item_at") - F.row_number().over(place.orderBy("item_at")))
     run = Window.partitionBy("row", "item", "shift", "run")
-    hits = (runs.withColumn("run_words", F.count(F.lit(1)).over(run))
+    return (runs.withColumn("run_words", F.count(F.lit(1)).over(run))
             .where(F.col("run_words") >= F.least(F.lit(window), F.col("length")))
             .select("row", "at", "item_id"))
-    return hits, lengths
+
+
+def near_passages(postings: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """``(row, item_id)`` of documents and the items of which they hold a near passage.
+
+    A passage has ``window`` consecutive words of an item (all, if it is
+    shorter). It is near when the document has its words, but for one in
+    ``NEAR_LACKS_ONE_IN``, at places whose differences to those in the item lie
+    within ``NEAR_SHIFT`` of each other. Exact occurrences are near, too.
+    """
+    size = F.least(F.lit(window), F.col("length"))
+    width = NEAR_SHIFT + 1
+    words_at = postings.where("word is not null").select("row", F.col("at").alias("doc_at"), "word")
+    lead = materialize(lead_words(items, postings, window, near=True), "decontamination-near-lead")
+    # Ranges of differences overlap by half, so that all words of a passage meet
+    # in the range whose first half has their smallest difference.
+    own = F.floor((F.col("doc_at") - F.col("at")) / width).cast("int")
+    ranges = (broadcast_lookup(words_at, lead, "word")
+              .select("row", "item", "at", size.alias("size"), F.explode(F.array(own - 1, own)).alias("range"))
+              .groupBy("row", "item", "range").agg(F.min("at").alias("low"), F.max("at").alias("high"), F.first("size").alias("size"))
+              .where("low < high or size = 1").select("row", "item", "range"))
+    ranges = materialize(ranges, "decontamination-near-ranges")
+
+    first = F.col("range") * width + F.col("at")
+    last = first + 2 * NEAR_SHIFT
+    wanted = (broadcast_lookup(ranges, items, "item")
+              .select("row", "item", "item_id", size.alias("size"), "range", "at", "word", F.explode(F.sequence(
+                  F.floor(first / _STRETCH), F.floor(last / _STRETCH))).alias("stretch")))
+    found = (wanted.join(words_at.withColumn("stretch", F.floor(F.col("doc_at") / _STRETCH)), ["row", "stretch", "word"])
+             .where(F.col("doc_at").between(first, last))
+             .groupBy("row", "item", "item_id", "size", "range")
+             .agg(F.collect_list(F.struct("at", (F.col("doc_at") - F.col("at")).alias("shift"))).alias("found")))
+    least = F.col("size") - _may_lack(F.col("size"))
+
+    def holds_passage(shift: Column) -> Column:
+        close = F.filter("found", lambda f: f["shift"].between(shift, shift + NEAR_SHIFT))
+        at = F.array_sort(F.array_distinct(F.transform(close, lambda f: f["at"])))
+        # Enough words in one window: the first and the last of them are less than its size apart.
+        return F.exists(F.zip_with(at, F.slice(at, least, F.size("found")), lambda a, b: b - a), lambda d: d < F.col("size"))
+
+    starts = F.sequence(F.col("range") * width, F.col("range") * width + NEAR_SHIFT)
+    return found.where(F.size("found") >= least).where(F.exists(starts, holds_passage)).select("row", "item_id").distinct()
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text_col: str = "text",
                   item_id: str = "item_id", item_text: str = "text", window: int = WINDOW_WORDS,
-                  one_word_in: int = 20) -> DataFrame:
+                  one_word_in: int = 20, near: bool = False) -> DataFrame:
     """How much of every document repeats benchmark passages.
 
     Returns per input row ``(id, n_words, n_hit, items, contaminated)``:
@@ -125,15 +174,24 @@ def contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     ids of the items found, sorted as strings, and a document is contaminated
     when at least one in ``one_word_in`` of its words is hit. Null and wordless texts
     have no words and are clean; a word that several items cover counts once.
+    With ``near``, ``near_items`` lists the items found by ``near_passages`` in
+    the same way; the other columns stay exact.
     """
-    hits, lengths = passage_hits(docs, benchmark, doc_id, text_col, item_id, item_text, window)
+    items = materialize(item_words(benchmark, item_id, item_text), "decontamination-items")
+    postings = build_index(docs, items, doc_id, text_col)
+    lengths = postings.where("word is null").select("row", "doc_id", F.col("at").cast("bigint").alias("n_words"))
+    hits = passage_hits(postings, items, window)
     # Two counts over one row per word and item; a document's items are few.
     per_word = hits.groupBy("row", "at").agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
     per_row = per_word.groupBy("row").agg(
         F.count(F.lit(1)).alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
     enough = F.col("n_hit") * one_word_in >= F.col("n_words")
-    return (lengths.join(per_row, "row", "left")
-            .select(F.col("doc_id").alias(doc_id), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-                    F.coalesce("items", F.array().cast("array<string>")).alias("items"),
-                    F.coalesce((F.col("n_hit") > 0) & enough, F.lit(False)).alias("contaminated")))
+    rows, none = lengths.join(per_row, "row", "left"), F.array().cast("array<string>")
+    if near:
+        rows = rows.join(near_passages(postings, items, window).groupBy("row").agg(
+            F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("near_items")), "row", "left")
+    return rows.select(F.col("doc_id").alias(doc_id), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+                       F.coalesce("items", none).alias("items"),
+                       F.coalesce((F.col("n_hit") > 0) & enough, F.lit(False)).alias("contaminated"),
+                       *([F.coalesce("near_items", none).alias("near_items")] if near else []))

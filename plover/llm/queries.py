@@ -76,11 +76,11 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
-    """How much of every document repeats passages of benchmark items."""
-    return (decontamination.contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    """How much of every document repeats passages of benchmark items, and the items with near passages in it."""
+    return (decontamination.contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), near=True)
             .select("doc_id", "n_words", F.col("n_hit").cast("bigint").alias("n_hit"),
                     F.size("items").cast("bigint").alias("n_items"),
-                    _joined_digest(F.col("items"), ",").alias("items_sha256"), "contaminated"))
+                    _joined_digest(F.col("items"), ",").alias("items_sha256"), "contaminated", "near_items"))
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:

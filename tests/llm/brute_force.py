@@ -47,6 +47,22 @@ def windows_found(docs, items, size=13):
     return result
 
 
+def near_items(text, items, size=13):
+    """Items of which 3 in 4 words of a window stand in the text, shifted by at most 4 against each other."""
+    def words(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
+
+    doc, result = words(text), set()
+    for item_id, item in items:
+        w = words(item)
+        n = min(size, len(w))
+        for shift in range(-len(w) - 4, len(doc) + 1):
+            there = [word in doc[max(0, i + shift):max(0, i + shift + 5)] for i, word in enumerate(w)]
+            if n and any(sum(there[i:i + n]) >= n - n // 4 for i in range(len(w) - n + 1)):
+                result.add(str(item_id))
+    return sorted(result)
+
+
 def fingerprint(text, size=4):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
     runs = [" ".join(words[i:i + size]) for i in range(max(1, len(words) - size + 1))] if words else []
