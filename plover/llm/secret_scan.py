@@ -28,6 +28,8 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 MASK = "[secret]"
 # Documents whose secrets and words the Markov models learn from.
 TRAINING_DOCUMENTS = 5_000
+# What either model keeps of its prior, however many samples there are.
+PRIOR_SHARE = 0.1
 # Natural logarithm of how much likelier a secret must be as a random string.
 THRESHOLD = 12.0
 
@@ -68,13 +70,31 @@ def with_base_spans(df: DataFrame, text: Column) -> DataFrame:
     return df
 
 
+def _character_kind(character: str) -> str:
+    return ("lower" if character.islower() else "upper" if character.isupper() else
+            "digit" if character.isdigit() else character)
+
+
+def _ordinary_step(a: str, b: str) -> float:
+    """Prior share of ``b`` after ``a`` in names, paths, dates and rules.
+
+    Half of their steps stay with one kind of character (each sign is its own
+    kind), and the others go to all other kinds alike.
+    """
+    kinds = [_character_kind(c) for c in ALPHABET]
+    own, other = _character_kind(a), _character_kind(b)
+    return (0.5 if own == other else 0.5 / (len(set(kinds)) - 1)) / kinds.count(other)
+
+
 def train_markov(samples: DataFrame, smoothing: float = 5.0) -> list[float]:
     """Log-likelihood ratios of all character pairs, from labelled samples.
 
     ``samples`` has string ``text`` and boolean ``is_random``; characters
     outside ``ALPHABET`` break a sample in two. The result lists, for each
     character and each next one, how much likelier the step is in random
-    strings. A class without samples counts as uniform.
+    strings. Each class keeps ``PRIOR_SHARE`` of a prior, so that characters
+    which its samples lack prove little: random strings of a uniform one,
+    ordinary ones of ``_ordinary_step``.
     """
     pairs = (samples.select("is_random", F.explode(F.split("text", "[^A-Za-z0-9+/_=-]+")).alias("text"))
              .where(F.length("text") > 1)
@@ -84,10 +104,13 @@ def train_markov(samples: DataFrame, smoothing: float = 5.0) -> list[float]:
     counts = {(r.is_random, r.pair): r["count"] for r in pairs.collect()}  # at most two for each pair of characters
 
     def steps(is_random: bool) -> list[list[float]]:
-        table = [[counts.get((is_random, a + b), 0) for b in ALPHABET] for a in ALPHABET]
-        seen = [sum(column) + 0.5 for column in zip(*table)]
-        share = [n / sum(seen) for n in seen]  # rare pairs are judged by their second character alone
-        return [[log((n + smoothing * q) / (sum(row) + smoothing)) for n, q in zip(row, share)] for row in table]
+        table = []
+        for a in ALPHABET:
+            row = [counts.get((is_random, a + b), 0) for b in ALPHABET]
+            weight = smoothing + PRIOR_SHARE * sum(row)
+            prior = [1 / len(ALPHABET) if is_random else _ordinary_step(a, b) for b in ALPHABET]
+            table.append([log((n + weight * q) / (sum(row) + weight)) for n, q in zip(row, prior)])
+        return table
 
     return [r - o for random, other in zip(steps(True), steps(False)) for r, o in zip(random, other)]
 
@@ -106,18 +129,18 @@ def log_ratio(token: Column, ratios: Sequence[float]) -> Column:
 def learn_from(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[float]:
     """Train the models on documents that label themselves.
 
-    Secrets of known form are the samples of random strings, words of the same
-    documents those of ordinary identifiers. Up to ``TRAINING_DOCUMENTS``
+    Secrets of known form are the samples of random strings, all other tokens
+    of the same documents, with their digits and signs, those of ordinary ones. Up to ``TRAINING_DOCUMENTS``
     documents are read, those with the smallest hashes of their ids.
     """
     drawn = docs.select(id_col).where(F.col(id_col).isNotNull()).orderBy(F.xxhash64(id_col)).limit(TRAINING_DOCUMENTS)
     rows = docs.select(id_col, F.col(text_col).alias("text")).join(
         F.broadcast(materialize(drawn, "secret-sample").distinct()), id_col, "left_semi")
-    found = with_base_spans(rows, F.col("text")).select(
-        F.explode(F.concat("_assign", "_access", "_hex")).alias("s")).select(F.col("s.value").alias("text"))
-    words = rows.select(F.explode(F.split("text", "[^A-Za-z]+")).alias("text")).where(F.length("text") >= 4)
+    marked = with_base_spans(rows, F.col("text")).select("text", F.array_sort(F.concat("_assign", "_access", "_hex")).alias("s"))
+    found = marked.select(F.explode("s.value").alias("text"))
+    others = marked.select(redact(F.col("text"), F.col("s"), " ").alias("text"))
     return train_markov(found.withColumn("is_random", F.lit(True))
-                        .unionByName(words.withColumn("is_random", F.lit(False))))
+                        .unionByName(others.withColumn("is_random", F.lit(False))))
 
 
 def scan(docs: DataFrame, ratios: Sequence[float], text_col: str = "text", out: str = "secrets") -> DataFrame:
