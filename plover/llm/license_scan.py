@@ -34,9 +34,19 @@ SPELLINGS = {
     "non infringement": "noninfringement", "copyright owner": "copyright holder", "copyright owners": "copyright holders",
     "merchantibility": "merchantability", "per cent": "percent",
 }
+# Where BSD texts name their holder, and what is kept in its place.
+HOLDERS = {
+    r"\bneither the name of .{1,200}? nor the names of (?:its|their|his|her|the) contributors\b":
+        "neither the name of the copyright holder nor the names of its contributors",
+    r"\bsoftware is provided by .{1,200}? as is\b": "software is provided by the copyright holders and contributors as is",
+    r"\bin no event shall .{1,200}? be liable for any direct\b":
+        "in no event shall the copyright holder or contributors be liable for any direct",
+}
+# What ends the terms; instructions for using the licence may follow.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 # Texts without any of these hold none of the variants above.
 _VARIANT_STEM = r"(?i)licen|acknowl|organis|authoris|infring|owner|merchant|per[^\p{L}]+cent"
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright[^\p{L}\p{N}\n]*(?:c\b|©|\d{4}|<)|\(c\)|©|all rights reserved).*$"
+_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright[^\p{L}\p{N}\n]*(?:c\b|©|\d{4}|yyyy|<)|\(c\)(?! +(?:you must|the licenses|representations|under patent))|©|all rights reserved).*$"
 _TITLE = r"\A(?:the )?[a-z0-9 ]{1,30} license (?=permission |redistribution |this software )"
 
 
@@ -44,13 +54,15 @@ def canonical(text: Column) -> Column:
     """``text`` with everything made equal that may differ between copies of a licence.
 
     Lower case, no copyright lines, words parted by single spaces, one spelling,
-    no title. Null gives an empty text.
+    no title, no names of holders. Null gives an empty text.
     """
     bare = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _COPYRIGHT_LINE, "")
     spaced = F.trim(F.regexp_replace(bare, r"[^\p{L}\p{N}]+", " "))
     respelled = spaced
     for variant, kept in SPELLINGS.items():
         respelled = F.regexp_replace(respelled, rf"\b{variant}\b", kept)
+    for named, kept in HOLDERS.items():  # such texts have the word merchantability
+        respelled = F.regexp_replace(respelled, named, kept)
     respelled = F.regexp_replace(respelled, _TITLE, "")  # a title has the word license
     return F.when(text.rlike(_VARIANT_STEM), respelled).otherwise(spaced)
 
@@ -60,9 +72,13 @@ def digest(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``(license, digest)`` of the licence texts and notices that come with the package."""
+    """``(license, digest)`` of the licence texts and notices that come with the package.
+
+    Texts are known with and without what follows the end of their terms.
+    """
     texts = [(file.name.removesuffix(".txt"), file.read_text("utf-8"))
              for file in resources.files(__package__).joinpath("license_texts").iterdir()]
+    texts += [(name, text[:text.index(_END_OF_TERMS) + len(_END_OF_TERMS)]) for name, text in texts if _END_OF_TERMS in text]
     notices = [(name, text) for name, several in NOTICES.items() for text in several]
     return known_digests(spark, texts + notices)
 
