@@ -80,7 +80,7 @@ def _search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids
         for own, n in zip(query_sums, RESOLUTIONS):
             # Rounding can lift a score over its bound by far less than this.
             bound = own[rows] @ _summary(tile, n).T
-            possible = bound * (1 + 1e-9) + 1e-6 >= reach[rows, None]
+            possible = bound + 1e-9 * np.abs(bound) + 1e-6 >= reach[rows, None]
             kept_rows, kept = possible.any(axis=1), possible.any(axis=0)
             rows, tile, tile_ids = rows[kept_rows], tile[kept], tile_ids[kept]
             if not len(rows):
