@@ -7,6 +7,9 @@ n * (mean * mean + deviation * deviation). The bound is taken with one long
 segment first and with ever shorter ones for the vectors that are left; only
 survivors are compared component by component. A vector is dropped only when
 its bound is below the k-th score already found, so results are exact.
+
+The bounds help where means or deviations differ much between vectors. Where
+they are alike, nearly all pairs are compared.
 """
 
 from __future__ import annotations
