@@ -12,13 +12,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plover.llm import (decontamination, license_scan, quality, secret_scan, sentencepiece_bpe, sharding, simhash,
-                        topk_search, url_filter)
+from plover.llm import (decontamination, lexical_search, license_scan, quality, secret_scan, sentencepiece_bpe, sharding,
+                        simhash, source_mix, topk_search, url_filter)
 from plover.sources.tables import read_table
 
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
              ("net", "/es/", "block"), ("net", "/fr/", "block")]
 SHARDS = 24
+SOURCE_WEIGHTS = (3, 1, 2)
 
 
 def _joined_digest(values: Column, separator: str) -> Column:
@@ -105,3 +106,13 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """The licence that every document is, or states in one of its lines."""
     return license_scan.find_licenses(read_table(spark, root, "documents"), license_scan.known_licenses(spark))
+
+
+def mix_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How often each document is taken for a mix with half as many words again, sources weighing 3, 1 and 2 in turn."""
+    return source_mix.mix_sources(read_table(spark, root, "documents"), SOURCE_WEIGHTS, growth=1.5, most=2)
+
+
+def best_documents_per_item(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best by its words."""
+    return lexical_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=10)
