@@ -25,8 +25,6 @@ LEAD_WORDS = 2
 # against each other by so many places.
 NEAR_LACKS_ONE_IN = 4
 NEAR_SHIFT = 4
-# Postings are looked up by stretches of so many words.
-_STRETCH = 32
 _NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -53,17 +51,19 @@ def item_words(items: DataFrame, item_id: str, text_col: str) -> DataFrame:
             .select("item", "item_id", F.size("w").alias("length"), F.posexplode("w").alias("at", "word")))
 
 
-def build_index(docs: DataFrame, vocabulary: DataFrame, doc_id: str, text_col: str) -> DataFrame:
-    """Store the postings ``(row, at, word)`` of ``vocabulary`` in ``docs``.
+def number_rows(docs: DataFrame, doc_id: str, text_col: str) -> DataFrame:
+    """``(row, doc_id, words)``: rows get numbers, so repeated or null ids do no harm."""
+    return docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), words(F.col(text_col)).alias("words"))
+
+
+def build_index(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Store the postings ``(row, at, word)`` of ``vocabulary`` in numbered texts.
 
-    ``row`` numbers the documents' rows, so repeated or null ids do no harm.
     Each document has one more posting past its last word, with a null word:
     its position is the number of words, and it carries the document's id.
     """
     lexicon = vocabulary.select("word").distinct().withColumn("known", F.lit(True))
-    every = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
-                         words(F.col(text_col)).alias("w"))
-             .select("row", "doc_id", F.posexplode(F.array_append("w", F.lit(None).cast("string"))).alias("at", "word")))
+    every = texts.select("row", "doc_id", F.posexplode(F.array_append("words", F.lit(None).cast("string"))).alias("at", "word"))
     postings = (broadcast_lookup(every, lexicon, "word", "left").where("known or word is null")
                 .select("row", "at", "word", F.when(F.col("word").isNull(), F.col("doc_id")).alias("doc_id")))
     return materialize(postings, "decontamination-postings")
@@ -85,7 +85,7 @@ def lead_words(items: DataFrame, postings: DataFrame, window: int, near: bool =
     rarest = Window.partitionBy("item", "start").orderBy("n", "at")
     taken = LEAD_WORDS + (_may_lack(size) if near else 0)
     return (windows.withColumn("rank", F.row_number().over(rarest)).where(F.col("rank") <= taken)
-            .select("item", "length", "at", "word").distinct())
+            .groupBy("item", "length", "at", "word").agg(F.min("rank").alias("rank")))
 
 
 def _may_lack(size: Column) -> Column:
@@ -95,7 +95,7 @@ def _may_lack(size: Column) -> Column:
 def passage_hits(postings: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """All exact occurrences of benchmark passages in the index.
 
-    There is a row ``(row, at, item_id)`` for every document word that lies in
+    There is a row ``(row, at, item, item_id)`` for every document word that lies in
     an occurrence of ``window`` consecutive words of an item (of the whole
     item, if it is shorter).
     """
@@ -109,7 +109,7 @@ def passage_hits(postings: DataFrame, items: DataFrame, window: int = WINDOW_WOR
 
     near = broadcast_lookup(postings.where("word is not null").drop("doc_id"),
                             placed.select("row").distinct(), "row", "left_semi")
-    aligned = (placed.join(items, "item")
+    aligned = (broadcast_lookup(placed, items, "item")
                .select("row", "item", "item_id", "shift", "length", F.col("at").alias("item_at"), "word",
                        (F.col("shift") + F.col("at")).alias("at"))
                .join(near, ["row", "at", "word"]))
@@ -119,49 +119,65 @@ def passage_hits(postings: DataFrame, items: DataFrame, window: int = WINDOW_WOR
     run = Window.partitionBy("row", "item", "shift", "run")
     return (runs.withColumn("run_words", F.count(F.lit(1)).over(run))
             .where(F.col("run_words") >= F.least(F.lit(window), F.col("length")))
-            .select("row", "at", "item_id"))
+            .select("row", "at", "item", "item_id"))
 
 
-def near_passages(postings: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``(row, item_id)`` of documents and the items of which they hold a near passage.
+def near_passages(texts: DataFrame, postings: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """``(row, item, item_id)`` of documents and the items of which they hold a near passage.
 
     A passage has ``window`` consecutive words of an item (all, if it is
     shorter). It is near when the document has its words, but for one in
     ``NEAR_LACKS_ONE_IN``, at places whose differences to those in the item lie
     within ``NEAR_SHIFT`` of each other. Exact occurrences are near, too.
+
+    Each passage has one of the window's rarest words, if one more of these is
+    tried than may be missing. So the search starts from the few places of such
+    words, and there compares the item with the words around. These come from the
+    document's own row, and nothing is shuffled.
     """
     size = F.least(F.lit(window), F.col("length"))
-    width = NEAR_SHIFT + 1
-    words_at = postings.where("word is not null").select("row", F.col("at").alias("doc_at"), "word")
-    lead = materialize(lead_words(items, postings, window, near=True), "decontamination-near-lead")
-    # Ranges of differences overlap by half, so that all words of a passage meet
-    # in the range whose first half has their smallest difference.
-    own = F.floor((F.col("doc_at") - F.col("at")) / width).cast("int")
-    ranges = (broadcast_lookup(words_at, lead, "word")
-              .select("row", "item", "at", size.alias("size"), F.explode(F.array(own - 1, own)).alias("range"))
-              .groupBy("row", "item", "range").agg(F.min("at").alias("low"), F.max("at").alias("high"), F.first("size").alias("size"))
-              .where("low < high or size = 1").select("row", "item", "range"))
-    ranges = materialize(ranges, "decontamination-near-ranges")
-
-    first = F.col("range") * width + F.col("at")
-    last = first + 2 * NEAR_SHIFT
-    wanted = (broadcast_lookup(ranges, items, "item")
-              .select("row", "item", "item_id", size.alias("size"), "range", "at", "word", F.explode(F.sequence(
-                  F.floor(first / _STRETCH), F.floor(last / _STRETCH))).alias("stretch")))
-    found = (wanted.join(words_at.withColumn("stretch", F.floor(F.col("doc_at") / _STRETCH)), ["row", "stretch", "word"])
-             .where(F.col("doc_at").between(first, last))
-             .groupBy("row", "item", "item_id", "size", "range")
-             .agg(F.collect_list(F.struct("at", (F.col("doc_at") - F.col("at")).alias("shift"))).alias("found")))
+    leads = lead_words(items, postings, window, near=True)
+    others = leads.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("at", "word"))).alias("leads"))
+    whole = items.groupBy("item").agg(F.first("item_id").alias("item_id"), F.sort_array(F.collect_list(F.struct("at", "word"))).alias("all"))
+    reach = F.col("size") - 1
+
+    def within_reach(words: str) -> Column:
+        return F.filter(words, lambda w: F.abs(w["at"] - F.col("at")) <= reach)
+
+    leads = materialize(
+        leads.withColumn("size", size).where(F.col("rank") <= 1 + _may_lack(F.col("size"))).join(others, "item").join(whole, "item")
+        .select("item", "item_id", "at", "word", "size",
+                F.transform(F.filter(within_reach("leads"), lambda w: w["at"] != F.col("at")), lambda w: w["word"]).alias("others"),
+                within_reach("all").alias("passage")), "decontamination-near-lead")
+
+    # The document's words from ``begin`` on, as far as a passage around the lead word can go.
+    begin = F.greatest(F.lit(0), F.col("doc_at") - F.col("size") - NEAR_SHIFT)
+    around = F.slice("words", begin + 1, 2 * (F.col("size") + NEAR_SHIFT) + 1)
+    # A passage of two words or more has a second one of the rarest. An array of one
+    # or none, taken apart, hands on the words around without the whole document.
+    promising = F.when((F.col("size") == 1) | F.arrays_overlap("others", around), F.array(F.struct(begin.alias("begin"), around.alias("words"))))
+    places = (broadcast_lookup(texts.select("row", "words", F.posexplode("words").alias("doc_at", "word")), leads, "word")
+              .select("row", "item", "item_id", "at", "size", "passage", "doc_at", F.explode(promising).alias("around")))
     least = F.col("size") - _may_lack(F.col("size"))
 
-    def holds_passage(shift: Column) -> Column:
-        close = F.filter("found", lambda f: f["shift"].between(shift, shift + NEAR_SHIFT))
-        at = F.array_sort(F.array_distinct(F.transform(close, lambda f: f["at"])))
+    def holds_passage(lowest: Column) -> Column:
+        """Whether enough words are there, shifted by ``lowest`` to ``lowest + NEAR_SHIFT``."""
+        def there(w: Column) -> Column:
+            start = w["at"] + lowest - F.col("around.begin")
+            stretch = F.slice("around.words", F.greatest(F.lit(0), start) + 1, F.greatest(F.lit(0), F.least(F.lit(0), start) + NEAR_SHIFT + 1))
+            return F.array_contains(stretch, w["word"])
+
+        at = F.transform(F.filter("passage", there), lambda w: w["at"])
         # Enough words in one window: the first and the last of them are less than its size apart.
-        return F.exists(F.zip_with(at, F.slice(at, least, F.size("found")), lambda a, b: b - a), lambda d: d < F.col("size"))
+        return F.exists(F.zip_with(at, F.slice(at, least, F.size("passage")), lambda a, b: b - a), lambda d: d < F.col("size"))
+
+    shift = F.col("doc_at") - F.col("at")
+    return places.where(F.exists(F.sequence(shift - NEAR_SHIFT, shift), holds_passage)).select("row", "item", "item_id").distinct()
+
 
-    starts = F.sequence(F.col("range") * width, F.col("range") * width + NEAR_SHIFT)
-    return found.where(F.size("found") >= least).where(F.exists(starts, holds_passage)).select("row", "item_id").distinct()
+def _item() -> Column:
+    """An item as results name it: by its id, or by its number where it has none."""
+    return F.struct(F.col("item_id").cast("string").alias("id"), F.when(F.col("item_id").isNull(), F.col("item")).alias("item"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text_col: str = "text",
@@ -172,25 +188,29 @@ def contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     Returns per input row ``(id, n_words, n_hit, items, contaminated)``:
     ``n_hit`` words lie in an occurrence of some window, ``items`` holds the
     ids of the items found, sorted as strings, and a document is contaminated
-    when at least one in ``one_word_in`` of its words is hit. Null and wordless texts
+    when at least one in ``one_word_in`` of its words is hit. Every item without an
+    id counts, as a null among the ids. Null and wordless texts
     have no words and are clean; a word that several items cover counts once.
     With ``near``, ``near_items`` lists the items found by ``near_passages`` in
     the same way; the other columns stay exact.
     """
     items = materialize(item_words(benchmark, item_id, item_text), "decontamination-items")
-    postings = build_index(docs, items, doc_id, text_col)
+    texts = number_rows(docs, doc_id, text_col)
+    if near:  # reads the words twice
+        texts = materialize(texts, "decontamination-texts")
+    postings = build_index(texts, items)
     lengths = postings.where("word is null").select("row", "doc_id", F.col("at").cast("bigint").alias("n_words"))
     hits = passage_hits(postings, items, window)
     # Two counts over one row per word and item; a document's items are few.
-    per_word = hits.groupBy("row", "at").agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
+    per_word = hits.groupBy("row", "at").agg(F.collect_set(_item()).alias("items"))
     per_row = per_word.groupBy("row").agg(
         F.count(F.lit(1)).alias("n_hit"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+        F.transform(F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))), lambda i: i["id"]).alias("items"))
     enough = F.col("n_hit") * one_word_in >= F.col("n_words")
     rows, none = lengths.join(per_row, "row", "left"), F.array().cast("array<string>")
     if near:
-        rows = rows.join(near_passages(postings, items, window).groupBy("row").agg(
-            F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("near_items")), "row", "left")
+        rows = rows.join(near_passages(texts, postings, items, window).groupBy("row").agg(
+            F.transform(F.array_sort(F.collect_set(_item())), lambda i: i["id"]).alias("near_items")), "row", "left")
     return rows.select(F.col("doc_id").alias(doc_id), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                        F.coalesce("items", none).alias("items"),
                        F.coalesce((F.col("n_hit") > 0) & enough, F.lit(False)).alias("contaminated"),
