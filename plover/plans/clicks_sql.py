@@ -213,3 +213,8 @@ s AS (SELECT province, count(*) AS clicks, lower(nfc_normalize(province)) AS can
 SELECT canonical, province, clicks FROM s
 WHERE canonical IN (SELECT canonical FROM s GROUP BY canonical HAVING count(*) > 1)
 """
+
+DAILY_AD_STATS = _DEDUP + """
+SELECT CAST(ets AS DATE) AS day, province, ad_id, count(*) AS clicks, count(DISTINCT user_id) AS users
+FROM d GROUP BY 1, 2, 3
+"""

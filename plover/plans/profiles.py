@@ -19,7 +19,7 @@ from plover.operators.aggregates import exact_mean
 from plover.operators.sets import intersection, subtract
 from plover.operators.tables import conform, global_view, sql_over_view
 from plover.session import materialize, new_run_dir, ship_package
-from plover.sinks.versions import merge_version
+from plover.sinks.versions import hash_part, merge_parts
 from plover.sources.tables import TABLE_SCHEMAS, read_table
 
 PROFILE_COLUMNS = ["user_id", "name", "age", "sex", "province", "updated_at", "tags",
@@ -205,9 +205,10 @@ def upsert_user_profiles(spark: SparkSession, root: str, table: str | None = Non
     By default the table is a new one in the shared scratch space. Merging the
     same deliveries again changes nothing.
     """
-    records = kept_records(profile_lines(spark, root)).select(*PROFILE_COLUMNS)
-    return merge_version(spark, table or new_run_dir(spark, "current-profiles"), records.schema,
-                         lambda current: merge_profiles(current, records))
+    # Reduced first, so that a user's many versions are stored as one change.
+    changes = latest_per_user(kept_records(profile_lines(spark, root)))
+    return merge_parts(spark, table or new_run_dir(spark, "current-profiles"), changes.schema,
+                       hash_part("user_id"), changes, merge_profiles)
 
 
 def history(records: DataFrame) -> DataFrame:
@@ -252,9 +253,9 @@ def profile_history_intervals(spark: SparkSession, root: str, table: str | None
 
     By default the table is a new one in the shared scratch space.
     """
-    records = materialize(kept_records(profile_lines(spark, root)), "profile-records")
-    return merge_version(spark, table or new_run_dir(spark, "profile-history"), history(records).schema,
-                         lambda current: merge_into_history(current, records))
+    records = kept_records(profile_lines(spark, root))
+    return merge_parts(spark, table or new_run_dir(spark, "profile-history"), history(records).schema,
+                       hash_part("user_id"), records, merge_into_history)
 
 
 def explode_profile_tags(spark: SparkSession, root: str) -> DataFrame:

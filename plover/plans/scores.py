@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plover.operators.aggregates import fold_by_key, mean_by_key
-from plover.operators.joins import inner_join
+from plover.operators.joins import broadcast_lookup, inner_join
 from plover.operators.ranking import top_k_per_group
 from plover.operators.transforms import project_with_params
 from plover.operators.udf import map_partitions
+from plover.session import materialize
 from plover.sources.tables import read_table
 
 
@@ -86,3 +87,28 @@ def approx_score_quantiles_per_subject(spark: SparkSession, root: str,
             .groupBy("subject").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("subject", "n", *[F.col("_q")[i].cast("int").alias(name)
                                       for i, name in enumerate(["p25", "p50", "p75", "p90"])]))
+
+
+def report_cards(students: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per student the best score and place in each subject, and the mean of these scores.
+
+    A place is one more than the number of students with a better score. It comes
+    from the number of students per subject and score, a few rows, rather than from
+    sorting all students of a subject in one task.
+    """
+    best = materialize(
+        scores.where(F.col("score").isNotNull()).groupBy(F.col("student_id").alias("id"), "subject").agg(F.max("score").alias("best_score"))
+        .join(students.select("id"), "id", "left_semi"), "best-scores")
+    better = Window.partitionBy("subject").orderBy(F.desc("best_score")).rowsBetween(Window.unboundedPreceding, -1)
+    places = (best.groupBy("subject", "best_score").agg(F.count(F.lit(1)).alias("n"))
+              .select("subject", "best_score", (F.coalesce(F.sum("n").over(better), F.lit(0)) + 1).alias("place")))
+    graded = (broadcast_lookup(best, places, ["subject", "best_score"]).groupBy("id")
+              .agg(F.array_sort(F.collect_list(F.struct("subject", "best_score", "place"))).alias("subjects"),
+                   F.avg("best_score").alias("mean_best")))
+    none = F.array().cast(graded.schema["subjects"].dataType)
+    return students.select("id", "name").join(graded, "id", "left").select("id", "name", F.coalesce("subjects", none).alias("subjects"), "mean_best")
+
+
+def student_report_cards(spark: SparkSession, root: str) -> DataFrame:
+    """A report card for every registered student."""
+    return report_cards(read_table(spark, root, "students"), exam_scores(spark, root))

@@ -8,7 +8,6 @@ positional/record views of a table.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -254,10 +253,11 @@ def rows_per_partition_report(spark: SparkSession, root: str, n: int = 4) -> Dat
 def export_students(spark: SparkSession, students_df: DataFrame, folder: str) -> DataFrame:
     """Hand each partition of the register to a per-partition store writer and
     return what the store holds afterwards."""
-    write_partitions(students_df.select(*STUDENT_COLUMNS), lambda pid: FolderStore(folder, pid))
+    store = FolderStore(folder)
+    write_partitions(students_df.select(*STUDENT_COLUMNS), store.open, store.commit)
     return (spark.read.schema("id bigint, name string, age int, sex string, enrolled_at timestamp")
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
-            .json(os.path.join(folder, "*.jsonl")))
+            .json(store.files()))
 
 
 def export_students_via_callback(spark: SparkSession, root: str) -> DataFrame:

@@ -97,3 +97,24 @@ def copy_text_lines(spark: SparkSession, root: str, min_partitions: int = 4) ->
     out = new_run_dir(spark, "copy-lines")
     copy_lines(corpus(spark, root).select("line"), out, min_partitions)
     return read_lines(spark, out)
+
+
+def word_weights(lines: DataFrame) -> DataFrame:
+    """How typical each word is of each file: its count there times the log of files per file with it.
+
+    Words are folded. Files without any word count as files. A very common word
+    occurs in many files, so the words' file counts are joined in place when they
+    are few enough to be broadcast.
+    """
+    counts = materialize(
+        lines.select("file_name", F.explode(words(F.col("line"))).alias("word")).select("file_name", fold_word(F.col("word")).alias("word"))
+        .where(F.col("word") != "").groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("n")), "words-per-file")
+    all_files = lines.agg(F.count_distinct("file_name")).first()[0]
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    return (broadcast_lookup(counts, spread, "word")
+            .select("file_name", "word", "n", "files", (F.col("n") * F.log(F.lit(all_files) / F.col("files"))).alias("weight")))
+
+
+def word_weights_per_file(spark: SparkSession, root: str) -> DataFrame:
+    """The words of every corpus file, weighed by how typical they are of it."""
+    return word_weights(corpus(spark, root))
