@@ -29,7 +29,7 @@ def asof_join(events: DataFrame, versions: DataFrame, keys: Sequence[str], event
     def bucket(time: str):
         return F.floor(F.unix_micros(time) / F.lit(bucket_us)).alias("_bucket")
 
-    known = versions.select(*keys, bucket(version_time), F.col(version_time).alias("_at"), F.struct(*values).alias("_version"))
+    known = versions.dropna(subset=list(keys)).select(*keys, bucket(version_time), F.col(version_time).alias("_at"), F.struct(*values).alias("_version"))
     own = events.select(F.struct(*events.columns).alias("_event"), *keys, bucket(event_time), F.col(event_time).alias("_at"))
     both = own.withColumn("_version", F.lit(None).cast(known.schema["_version"].dataType)).unionByName(
         known.withColumn("_event", F.lit(None).cast(own.schema["_event"].dataType)))

@@ -222,8 +222,8 @@ def dedup_click_log(spark: SparkSession, root: str) -> DataFrame:
 
 def heavy_users(distinct_clicks: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Users with more than ``threshold`` of all distinct clicks."""
-    per_user = count_by_key(distinct_clicks, ["user_id"], "clicks")
-    total = distinct_clicks.agg(F.count(F.lit(1))).scalar()
+    per_user = materialize(count_by_key(distinct_clicks, ["user_id"], "clicks"), "clicks-per-user")
+    total = per_user.agg(F.sum("clicks")).scalar()
     return (per_user.where(F.col("clicks") > F.lit(threshold) * total)
             .withColumn("share", F.col("clicks").cast("double") / total.cast("double")))
 
@@ -237,16 +237,21 @@ def retry_file_report(spark: SparkSession, root: str) -> DataFrame:
     """Per retry file (``*.retry.log``): rows re-sent, how many of them had
     already arrived through another file first, and how late the copy came.
 
-    The first arrival of each line text is a mergeable ``min`` per line;
-    only the retry files' rows are then joined to it.
+    Per line the first arrivals in two different files suffice: one of them is
+    another file than the one at hand. They are found with partial aggregates,
+    and only the retry files' rows are then joined to them.
     """
     log = click_log(spark, root).select("file_name", "arrived_at", "line")
-    first = log.groupBy("line").agg(F.min("arrived_at").alias("first_arrival"))
-    retries = log.where(F.col("file_name").endswith(".retry.log"))
-    delay_s = (F.unix_micros("arrived_at") - F.unix_micros("first_arrival")) / F.lit(1_000_000)
-    earlier = F.col("first_arrival") < F.col("arrived_at")
-    return (retries.join(first, "line")
-            .groupBy("file_name")
+    per_file = log.groupBy("line", "file_name").agg(F.min("arrived_at").alias("at"))
+    two = top_k_per_group(per_file, ["line"], [F.asc("at"), F.asc("file_name")], 2)
+    first = F.max(F.when(F.col("rnk") == 1, F.struct("file_name", "at")))
+    second = F.max(F.when(F.col("rnk") == 2, F.col("at")))
+    arrivals = two.groupBy("line").agg(first.alias("first"), second.alias("second"))
+    retries = log.where(F.col("file_name").endswith(".retry.log")).join(arrivals, "line")
+    other = F.when(F.col("first.file_name") != F.col("file_name"), F.col("first.at")).otherwise(F.col("second"))
+    delay_s = (F.unix_micros("arrived_at") - F.unix_micros(other)) / F.lit(1_000_000)
+    earlier = other < F.col("arrived_at")
+    return (retries.groupBy("file_name")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count(F.when(earlier, 1)).alias("already_delivered"),
                  F.max(F.when(earlier, F.floor(delay_s))).cast("bigint").alias("max_delay_s")))
@@ -260,7 +265,7 @@ def province_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     with more than one spelling are reported with each spelling's clicks.
     """
     ship_package(spark)
-    per_spelling = count_by_key(province_ad_pairs(click_log(spark, root)), ["province"], "clicks")
+    per_spelling = materialize(count_by_key(province_ad_pairs(click_log(spark, root)), ["province"], "clicks"), "spellings")
     keyed = per_spelling.withColumn("canonical", F.lower(nfc(F.col("province"))))
     variants = (keyed.groupBy("canonical").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select("canonical"))
@@ -306,7 +311,7 @@ def daily_active_users_per_province(spark: SparkSession, root: str) -> DataFrame
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Per event day: rows, rows arriving over two hours late, worst delay."""
-    clicks = clicks_table(spark, root)
+    clicks = clicks_table(spark, root, "arrived_at", "event_ts")
     lag_us = F.unix_micros("arrived_at") - F.unix_micros("event_ts")
     return (clicks.withColumn("day", utc_day(F.col("event_ts")))
             .groupBy("day")
@@ -333,14 +338,14 @@ def file_ingest_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def first_last_click_per_user(spark: SparkSession, root: str) -> DataFrame:
     """Per user: first and last click time, clicks and distinct ads."""
-    return (clicks_table(spark, root).groupBy("user_id")
+    return (clicks_table(spark, root, "user_id", "event_ts", "ad_id").groupBy("user_id")
             .agg(F.min("event_ts").alias("first_click"), F.max("event_ts").alias("last_click"),
                  F.count(F.lit(1)).alias("clicks"), F.count_distinct("ad_id").alias("distinct_ads")))
 
 
 def daily_peak_ad_clicks_per_province(spark: SparkSession, root: str) -> DataFrame:
     """Two-level aggregate: each day's top single-ad count, summed per province."""
-    clicks = clicks_table(spark, root).withColumn("day", utc_day(F.col("event_ts")))
+    clicks = clicks_table(spark, root, "province", "event_ts", "ad_id").withColumn("day", utc_day(F.col("event_ts")))
     per_ad = count_by_key(clicks, ["province", "day", "ad_id"], "c")
     peaks = per_ad.groupBy("province", "day").agg(F.max("c").alias("peak"))
     return peaks.groupBy("province").agg(F.count(F.lit(1)).alias("days"),
@@ -372,7 +377,7 @@ def sessions(distinct_clicks: DataFrame, gap_us: int = SESSION_GAP_US,
     w2 = Window.partitionBy("user_id").orderBy("s", "_b", "_sid")
     gap2 = F.unix_micros("s") - F.unix_micros(F.lag("e").over(w2))
     parts = parts.withColumn("_new", F.when(gap2.isNull() | (gap2 > gap_us), 1).otherwise(0))
-    parts = parts.withColumn("_gid", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
+    parts = materialize(parts.withColumn("_gid", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0))), "partial-sessions")
     summary = (parts.groupBy("user_id", "_gid")
                .agg(F.min("s").alias("session_start"), F.max("e").alias("session_end"),
                     F.sum("n").cast("bigint").alias("clicks")))
@@ -410,16 +415,14 @@ def clicks_by_category_per_province(spark: SparkSession, root: str) -> DataFrame
 def province_category_grid(spark: SparkSession, root: str) -> DataFrame:
     """Clicks for every (province, category) pair, zeros included.
 
-    Clicks are counted per pair first. Every province then gets the catalog's
-    categories, an array no longer than the catalog, and the counts are joined
-    to those cells; categories stay rows, so their names are free.
+    Clicks are counted per pair first. Every province then gets the array of the
+    catalog's categories, taken apart into cells, and the counts are joined to those.
     """
     clicks = clicks_table(spark, root, "province", "ad_id")
     catalog = ad_catalog(spark, root).select("ad_id", "category")
     counts = materialize(count_by_key(broadcast_lookup(clicks, catalog, "ad_id", "left"),
                                       ["province", "category"], "clicks"), "category-counts")
-    categories = [r[0] for r in catalog.where(F.col("category").isNotNull()).select("category").distinct().collect()]
-    names = F.array(*map(F.lit, categories)).cast("array<string>")
+    names = catalog.agg(F.collect_set("category")).scalar()
     cells = counts.select("province").distinct().select("province", F.explode(names).alias("category"))
     same = cells["province"].eqNullSafe(counts["province"]) & (cells["category"] == counts["category"])
     return (cells.join(counts, same, "left")
@@ -445,7 +448,7 @@ def approx_distinct_users_per_province(spark: SparkSession, root: str,
                                        rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct users per province (one pass,
     fixed-size sketch per group; repeats do not change it)."""
-    return (clicks_table(spark, root).groupBy("province")
+    return (clicks_table(spark, root, "province", "user_id").groupBy("province")
             .agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("users_est")))
 
 

@@ -196,15 +196,15 @@ GROUP BY 1, 2
 """
 
 RETRY_FILE_REPORT = """
-WITH f AS (SELECT line, min(arrived_at) AS first_arrival FROM agent_log GROUP BY line)
-SELECT a.file_name, count(*) AS rows,
-       count(*) FILTER (WHERE f.first_arrival < a.arrived_at) AS already_delivered,
-       CAST(max(CASE WHEN f.first_arrival < a.arrived_at
-                     THEN floor((epoch_us(a.arrived_at) - epoch_us(f.first_arrival)) / 1000000.0) END)
+WITH r AS (
+  SELECT a.file_name, a.arrived_at,
+         (SELECT min(b.arrived_at) FROM agent_log b WHERE b.line = a.line AND b.file_name <> a.file_name) AS other
+  FROM agent_log a WHERE a.file_name LIKE '%.retry.log')
+SELECT file_name, count(*) AS rows, count(*) FILTER (WHERE other < arrived_at) AS already_delivered,
+       CAST(max(CASE WHEN other < arrived_at
+                     THEN floor((epoch_us(arrived_at) - epoch_us(other)) / 1000000.0) END)
             AS BIGINT) AS max_delay_s
-FROM agent_log a JOIN f USING (line)
-WHERE a.file_name LIKE '%.retry.log'
-GROUP BY a.file_name
+FROM r GROUP BY file_name
 """
 
 PROVINCE_SPELLING_VARIANTS = _CLICKS + """,
@@ -218,3 +218,30 @@ DAILY_AD_STATS = _DEDUP + """
 SELECT CAST(ets AS DATE) AS day, province, ad_id, count(*) AS clicks, count(DISTINCT user_id) AS users
 FROM d GROUP BY 1, 2, 3
 """
+
+NEXT_AD_TRANSITIONS = _DEDUP + """,
+s AS (
+  SELECT user_id, event_ts, ad_id, lead(event_ts) OVER w AS next_ts, lead(ad_id) OVER w AS to_ad
+  FROM d WINDOW w AS (PARTITION BY user_id ORDER BY event_ts, ad_id))
+SELECT ad_id AS from_ad, to_ad, count(*) AS n, count(DISTINCT user_id) AS users,
+       count(*) / sum(count(*)) OVER (PARTITION BY ad_id) AS share
+FROM s WHERE epoch_us(next_ts) - epoch_us(event_ts) <= 1800000000
+GROUP BY ad_id, to_ad
+"""
+
+USER_RETENTION_BY_FIRST_DAY = _CLICKS + """,
+a AS (SELECT DISTINCT user_id, CAST(ets AS DATE) AS day FROM clicks),
+f AS (SELECT user_id, day, min(day) OVER (PARTITION BY user_id) AS first_day FROM a),
+cohorts AS (SELECT first_day, count(DISTINCT user_id) AS cohort_users FROM f GROUP BY first_day)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_since, cohort_users, count(*) AS active_users,
+       count(*) / cohort_users AS share
+FROM f JOIN cohorts USING (first_day) GROUP BY 1, 2, 3
+"""
+
+TOP_AD_PAIRS_BY_SHARED_USERS = _CLICKS + """,
+v AS (SELECT DISTINCT user_id, ad_id FROM clicks),
+pairs AS (SELECT a.ad_id AS ad_a, b.ad_id AS ad_b, count(*) AS users
+      FROM v a JOIN v b ON a.user_id = b.user_id AND a.ad_id < b.ad_id GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY users DESC, ad_a, ad_b) AS INTEGER) AS rnk, ad_a, ad_b, users
+FROM pairs ORDER BY rnk LIMIT 100
+"""

@@ -32,3 +32,17 @@ SELECT student_id, subject, score, taken_at, CAST(score AS BIGINT) * 2 AS scaled
 SCORE_PARTITION_TRANSFORM = """
 SELECT student_id, subject, score, taken_at, CAST(score AS BIGINT) * 2 AS doubled FROM exam_scores
 """
+
+STUDENT_REPORT_CARDS = """
+WITH b AS (
+  SELECT student_id, subject, max(score) AS best_score
+  FROM exam_scores WHERE score IS NOT NULL AND student_id IN (SELECT id FROM students)
+  GROUP BY student_id, subject),
+p AS (SELECT *, rank() OVER (PARTITION BY subject ORDER BY best_score DESC) AS place FROM b),
+g AS (
+  SELECT student_id, list(struct_pack(subject, best_score, place) ORDER BY subject) AS subjects,
+         avg(best_score) AS mean_best
+  FROM p GROUP BY student_id)
+SELECT id, name, coalesce(subjects, []) AS subjects, mean_best
+FROM students LEFT JOIN g ON id = student_id
+"""

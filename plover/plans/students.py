@@ -25,6 +25,8 @@ from plover.sources.tables import read_table
 
 STUDENT_COLUMNS = ["id", "name", "age", "sex", "enrolled_at"]
 PERSON = ["name", "age", "sex"]
+# Ids of a wide gap that one row stands for until they are listed.
+IDS_PER_BLOCK = 10_000
 
 
 def students(spark: SparkSession, root: str) -> DataFrame:
@@ -159,9 +161,13 @@ def first_free_ids(spark: SparkSession, ids: DataFrame, count: int) -> DataFrame
         return spark.createDataFrame([], "ordinal bigint, new_id bigint")
     gaps = cumulative_sum(id_gaps(ids), [F.asc("gap_start")], "gap_size", "before", inclusive=False)
     need = F.least(F.col("gap_size"), F.lit(count) - F.col("before"))
-    inside = (gaps.where(F.col("before") < count)
-              .select("gap_start", "before", F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                                  need - 1)).alias("k"))
+    # A wide gap is cut into blocks, which tasks share.
+    blocks = (gaps.where(F.col("before") < count)
+              .select("gap_start", "before", need.alias("need"),
+                      F.explode(F.sequence(F.lit(0).cast("bigint"), need - 1, F.lit(IDS_PER_BLOCK).cast("bigint"))).alias("first"))
+              .repartition("gap_start", "first"))
+    last = F.least(F.col("need"), F.col("first") + IDS_PER_BLOCK) - 1
+    inside = (blocks.select("gap_start", "before", F.explode(F.sequence("first", last)).alias("k"))
               .select((F.col("before") + F.col("k") + 1).alias("ordinal"),
                       (F.col("gap_start") + F.col("k")).alias("new_id")))
     in_gaps = gaps.agg(F.coalesce(F.sum("gap_size"), F.lit(0))).first()[0]

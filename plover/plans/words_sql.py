@@ -32,3 +32,13 @@ SELECT file_name, line_no, pos, word FROM occ WHERE contains(word, 'h')
 """
 
 COPY_TEXT_LINES = "SELECT line FROM text_lines"
+
+WORD_WEIGHTS_PER_FILE = _OCCURRENCES + r"""
+, f AS (
+  SELECT file_name, lower(regexp_replace(word, '[.,]+$', '')) AS word, count(*) AS n
+  FROM occ GROUP BY 1, 2),
+k AS (SELECT *, count(*) OVER (PARTITION BY word) AS files FROM f WHERE word <> '')
+SELECT file_name, word, n, files,
+       n * ln((SELECT count(DISTINCT file_name) FROM text_lines) / files) AS weight
+FROM k
+"""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
@@ -17,24 +19,43 @@ from plover.sources.json import parse_json_lines, read_json
 from plover.sources.values import from_range, from_values
 
 
+KEYED = "k int, v int"
+
+
+def keyed_rows(n=900, seed=1):
+    """Key 0 has half of the rows; some keys are negative or null, some values null."""
+    rng = random.Random(seed)
+    return [(rng.choice([0, 0, 0, rng.randrange(-9, 9), rng.randrange(-9, 9), None]), rng.choice([None, *range(-50, 50)]))
+            for _ in range(n)]
+
+
+def by_key(rows):
+    groups = {}
+    for k, v in rows:
+        groups.setdefault(k, []).append(v)
+    return groups
+
+
 def vals(df, col=None):
     return [r[0] if col is None else r[col] for r in df.collect()]
 
 
 def test_range_slices_and_glom(spark):
-    df = from_range(spark, 1, 5, 2)
-    assert df.rdd.getNumPartitions() == 2
-    got = {r.partition: r.values for r in layout.glom(df, "v").collect()}
-    assert got == {0: [1, 2], 1: [3, 4, 5]}
+    df = from_range(spark, -3, 40, 3)
+    assert df.rdd.getNumPartitions() == 3
+    slices = [r["values"] for r in layout.glom(df, "v").orderBy("partition").collect()]
+    assert sum(slices, []) == list(range(-3, 41)) and max(map(len, slices)) - min(map(len, slices)) <= 1
 
 
 def test_projection_filter_and_params(spark):
-    df = from_range(spark, 1, 10)
-    assert sorted(vals(transforms.project(df, (F.col("v") * 2).alias("x")))) == list(range(2, 21, 2))
-    scaled = transforms.project_with_params(df, lambda f: [(F.col("v") * f).alias("x")], f=10)
-    assert sorted(vals(scaled))[:3] == [10, 20, 30]
-    evens = transforms.filter_rows(from_range(spark, 1, 20), F.col("v") % 2 == 0)
-    assert sorted(vals(evens)) == list(range(2, 21, 2))
+    rows = keyed_rows()
+    df = from_values(spark, rows, KEYED)
+    scaled = transforms.project_with_params(df, lambda f: [(F.col("v") * f).alias("x")], f=-3)
+    assert Counter(vals(scaled)) == Counter(None if v is None else -3 * v for _, v in rows)
+    assert Counter(vals(transforms.project(df, (-F.col("k")).alias("x")))) == Counter(None if k is None else -k for k, _ in rows)
+    # A condition that is null keeps no row.
+    kept = transforms.filter_rows(df, F.col("v") < F.col("k"))
+    assert Counter(map(tuple, kept.collect())) == Counter((k, v) for k, v in rows if None not in (k, v) and v < k)
 
 
 def test_map_values_and_flat_map(spark):
@@ -46,30 +67,30 @@ def test_map_values_and_flat_map(spark):
 
 
 def test_keyed_aggregates(spark):
-    words = from_values(spark, [(w,) for w in ["oak", "elm", "elm", "fir", "fir", "fir", "fir"]],
-                        "word string")
-    assert dict(map(tuple, agg.count_by_key(words, ["word"]).collect())) == {"oak": 1, "elm": 2, "fir": 4}
-    kv = from_values(spark, [("x", 5, 0), ("x", 9, 0), ("z", 1, 0), ("y", 2, 1), ("z", 7, 1), ("z", 6, 1)],
-                     "k string, v int, bucket int")
-    assert dict(map(tuple, agg.reduce_by_key(kv, ["k"], total=F.sum("v")).collect())) == \
-        {"x": 14, "y": 2, "z": 14}
-    two = agg.two_level_aggregate(kv, ["k"], "bucket", F.max("v"), F.sum, "out")
-    assert dict(map(tuple, two.collect())) == {"x": 9, "y": 2, "z": 8}
-    with_nulls = from_values(spark, [("a", None), ("a", None), ("b", 1)], "k string, v int")
-    assert dict(map(tuple, agg.fold_by_key(with_nulls, ["k"], "v", 0, "t").collect())) == {"a": 0, "b": 1}
-    grouped = agg.group_by_key(from_values(spark, [("a", 2), ("a", None), ("a", 1)], "k string, v int"),
-                               ["k"], "v", total="t").first()
-    assert grouped["values"] == [None, 1, 2] and grouped["t"] == 3
-    scores = from_values(spark, [("p", 10), ("p", 20), ("p", 40), ("q", 5), ("q", 6)],
-                         "k string, v int")
-    means = {r.k: r.mean for r in agg.mean_by_key(scores, ["k"], "v").collect()}
-    assert means == pytest.approx({"p": 70 / 3, "q": 5.5})
+    rows = keyed_rows()
+    groups = by_key(rows)
+    known = {k: [v for v in own if v is not None] for k, own in groups.items()}
+    df = from_values(spark, rows, KEYED).repartition(6)
+    assert dict(map(tuple, agg.count_by_key(df, ["k"]).collect())) == {k: len(own) for k, own in groups.items()}
+    least = agg.reduce_by_key(df, ["k"], least=F.min("v"))
+    assert dict(map(tuple, least.collect())) == {k: min(own, default=None) for k, own in known.items()}
+    folded = agg.fold_by_key(df, ["k"], "v", 100, "t")
+    assert dict(map(tuple, folded.collect())) == {k: 100 + sum(own) for k, own in known.items()}
+    means = {r.k: r.mean for r in agg.mean_by_key(df, ["k"], "v").collect()}
+    assert means == pytest.approx({k: sum(own) / len(own) if own else None for k, own in known.items()})
+    gathered = {r.k: (Counter(r["values"]), r["t"]) for r in agg.group_by_key(df, ["k"], "v", total="t").collect()}
+    assert gathered == {k: (Counter(own), sum(known[k]) if known[k] else None) for k, own in groups.items()}
+    # Per key, the sum over the value's sign of the largest value there.
+    two = agg.two_level_aggregate(df.where("v is not null").withColumn("sign", F.signum("v")), ["k"], "sign", F.max("v"), F.sum, "out")
+    assert dict(map(tuple, two.collect())) == {
+        k: sum(max(part) for part in ([v for v in own if v < 0], [v for v in own if v == 0], [v for v in own if v > 0]) if part)
+        for k, own in known.items() if own}
 
 
 def test_group_by_expr_keeps_sign_of_remainder(spark):
-    df = from_values(spark, [(v,) for v in [-7, -4, 5, 8, 11]], "v int")
-    got = {r.k: r.values for r in agg.group_by_expr(df, F.col("v") % 2, "k", "v").collect()}
-    assert got == {-1: [-7], 0: [-4, 8], 1: [5, 11]}
+    df = from_range(spark, -6, 6)
+    got = {r.k: r["values"] for r in agg.group_by_expr(df, F.col("v") % 4, "k", "v").collect()}
+    assert got == {-3: [-3], -2: [-6, -2], -1: [-5, -1], 0: [-4, 0, 4], 1: [1, 5], 2: [2, 6], 3: [3]}
 
 
 def test_distinct_and_exact_mean(spark):
@@ -123,54 +144,65 @@ def test_top_k_breaks_ties_with_order(spark):
     assert [(x.ad, x.clicks) for x in listed.top] == [("7", 3), ("5", 2), ("10", 1)]
 
 
-def test_set_operations_keep_bag_semantics(spark):
-    left = from_values(spark, [(v,) for v in [1, 1, 2, 2, 3, None]], "v int")
-    right = from_values(spark, [(1,), (None,)], "v int")
-    assert sorted(vals(sets.subtract(left, right))) == [2, 2, 3]
-    a, b = from_range(spark, 10, 14), from_values(spark, [(v,) for v in [11, 14, 20]], "v bigint")
-    assert sorted(vals(sets.intersection(a, b))) == [11, 14]
-    assert sorted(vals(sets.union_all(from_range(spark, 10, 12), from_range(spark, 13, 16)))) == list(range(10, 17))
+def test_union_keeps_repeats_and_checks_types(spark):
+    left, right = keyed_rows(60, 2), keyed_rows(60, 3)
+    both = sets.union_all(from_values(spark, left, KEYED), from_values(spark, right, KEYED).select("v", "k"))
+    assert Counter(map(tuple, both.collect())) == Counter(left + right)
     with pytest.raises(ValueError):
-        sets.union_all(from_range(spark, 1, 2), from_values(spark, [("x",)], "v string"))
-
-
-def test_joins(spark):
-    a = from_values(spark, [(2, "k"), (2, "m"), (5, "n")], "k int, v string")
-    b = from_values(spark, [(2, 70), (2, 71), (5, 72), (9, 73)], "k int, w int")
-    assert joins.inner_join(a, b, ["k"]).count() == 5
-    n1 = from_values(spark, [(None, "x")], "k int, v string")
-    n2 = from_values(spark, [(None, 1)], "k int, w int")
-    assert joins.inner_join(n1, n2, ["k"]).count() == 0
-    assert joins.inner_join(n1, n2, ["k"], null_safe=True).count() == 1
-    a2 = from_values(spark, [(2, "k"), (4, "m"), (5, "n")], "k int, v string")
-    cg = {r.k: ([x.v for x in r.left], [x.w for x in r.right])
-          for r in joins.cogroup(a2, b, ["k"], ["v"], ["w"]).collect()}
-    assert cg == {2: (["k"], [70, 71]), 4: (["m"], []), 5: (["n"], [72]), 9: ([], [73])}
-    letters = from_values(spark, [(c,) for c in "uvwx"], "c string")
-    zipped = joins.zip_rows(letters, from_range(spark, 1, 4), ["c"], ["v"])
-    assert sorted((r.c, r.v) for r in zipped.collect()) == [("u", 1), ("v", 2), ("w", 3), ("x", 4)]
+        sets.union_all(both, both.select("k", F.col("v").cast("string")))
+
+
+def test_inner_join_and_cogroup(spark):
+    left, right = keyed_rows(300, 4), keyed_rows(40, 5)
+    a, b = from_values(spark, left, KEYED), from_values(spark, right, "k int, w int")
+    pairs = Counter((k, v, w) for k, v in left for j, w in right if k == j)
+    joined = joins.inner_join(a, b, ["k"], null_safe=True).select(a["k"], "v", "w")
+    assert Counter(map(tuple, joined.collect())) == pairs
+    plain = joins.inner_join(a, b, ["k"]).count()
+    assert plain == sum(n for (k, *_), n in pairs.items() if k is not None)
+    lefts, rights = by_key(left), by_key(right[:9])
+    for few, expected in ((right[:9], rights), ([], {})):
+        both = joins.cogroup(a, from_values(spark, few, "k int, w int"), ["k"], ["v"], ["w"])
+        got = {r.k: (Counter(x.v for x in r.left), Counter(x.w for x in r.right)) for r in both.collect()}
+        assert got == {k: (Counter(lefts.get(k, [])), Counter(expected.get(k, []))) for k in lefts.keys() | expected.keys()}
+
+
+def test_zip_pairs_rows_by_their_order(spark):
+    names = [f"n{i:03}" for i in range(150)]
+    shuffled = from_values(spark, [(n,) for n in random.Random(6).sample(names, 150)], "name string").repartition(4)
+    zipped = joins.zip_rows(shuffled, from_range(spark, -10, 139), ["name"], ["v"])
+    assert sorted(map(tuple, zipped.select("name", "v").collect())) == list(zip(names, range(-10, 140)))
     with pytest.raises(ValueError):
-        joins.zip_rows(letters, from_range(spark, 1, 3), ["c"], ["v"])
-    facts = from_values(spark, [(6, 60), (7, 70), (8, 80)], "k int, v int")
-    labels = from_values(spark, [(6, "low"), (8, "high")], "k int, label string")
-    looked = joins.broadcast_lookup(facts, labels, "k")
-    assert sorted(map(tuple, looked.collect())) == [(6, 60, "low"), (8, 80, "high")]
-    assert "BroadcastHashJoin" in looked._jdf.queryExecution().executedPlan().toString()
-
-
-def test_layout_controls(spark):
-    df = from_range(spark, 1, 20, 5)
-    assert layout.coalesce_partitions(df, 2).rdd.getNumPartitions() == 2
-    assert layout.coalesce_partitions(df, 9).rdd.getNumPartitions() == 5
-    assert layout.rebalance(from_range(spark, 1, 20, 4), 5).rdd.getNumPartitions() == 5
-    keyed = from_values(spark, [(k, c) for k, c in zip(range(1, 6), "abcde")], "k int, c string")
-    placed = layout.with_partition_id(layout.partition_by_key(keyed, "k", 2)).collect()
-    assert {r.k: r.partition for r in placed} == {1: 1, 2: 0, 3: 1, 4: 0, 5: 1}
-    neg = from_values(spark, [(-3,), (-4,)], "k bigint")
-    assert {r.k: r.partition for r in layout.with_partition_id(layout.partition_by_key(neg, "k", 4))
-            .collect()} == {-3: 1, -4: 0}
-    one = layout.partition_profile(layout.partition_by_expr(keyed, 3, F.lit(1)), 3).collect()
-    assert {r.partition: r.rows for r in one} == {0: 0, 1: 5, 2: 0}
+        joins.zip_rows(shuffled, from_range(spark, 1, 149), ["name"], ["v"])
+
+
+@pytest.mark.parametrize("max_rows, planned", [(500_000, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_lookup_is_broadcast_only_when_small(spark, monkeypatch, max_rows, planned):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        rows = keyed_rows()
+        labels = from_values(spark, [(k, f"label {k}") for k in range(-9, 3)], "k int, label string")
+        looked = joins.broadcast_lookup(from_values(spark, rows, KEYED), labels, "k", max_rows=max_rows)
+        assert Counter(map(tuple, looked.collect())) == Counter((k, v, f"label {k}") for k, v in rows if k is not None and k < 3)
+        assert planned in looked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_number_of_partitions(spark):
+    df = from_values(spark, keyed_rows(), KEYED).repartition(7)
+    assert layout.coalesce_partitions(df, 3).rdd.getNumPartitions() == 3
+    assert layout.coalesce_partitions(df, 30).rdd.getNumPartitions() == 7
+    even = layout.partition_profile(layout.rebalance(df, 4), 4).collect()
+    assert sum(r.rows for r in even) == 900 and max(r.rows for r in even) - min(r.rows for r in even) <= 7
+
+
+def test_placement_by_key_and_by_rule(spark):
+    df = from_range(spark, -50, 30)
+    placed = layout.with_partition_id(layout.partition_by_key(df, "v", 6)).collect()
+    assert all(r.partition == r.v % 6 for r in placed) and len(placed) == 81
+    by_sign = layout.partition_by_expr(df, 4, F.when(F.col("v") < 0, 3).otherwise(1))
+    assert {r.partition: r.rows for r in layout.partition_profile(by_sign, 4).collect()} == {0: 0, 1: 31, 2: 0, 3: 50}
 
 
 def test_tables_and_views(spark):
@@ -191,15 +223,13 @@ def test_tables_and_views(spark):
 
 def test_map_partitions_builds_once_per_partition(spark):
     def make():
-        state = {"calls": 0}
+        built = random.Random().random()  # made once, so equal for a partition's rows
 
         def fn(batch):
-            state["calls"] += 1
-            return batch.assign(x=batch["v"] * 2, built=state["calls"])
+            return batch.assign(x=-batch["v"], built=built)
         return fn
-    out = map_partitions(from_range(spark, 1, 10, 2), make, "v bigint, x bigint, built long")
-    rows = out.collect()
-    assert sorted(r.x for r in rows) == list(range(2, 21, 2))
+    rows = map_partitions(from_range(spark, 1, 70, 3), make, "v bigint, x bigint, built double").collect()
+    assert sorted(r.x for r in rows) == list(range(-70, 0)) and len({r.built for r in rows}) == 3
 
 
 def test_sampling_thresholds_and_repeatability(spark):
