@@ -2,15 +2,19 @@
 
 Two classifiers look at different sides of a document: one at its text (which
 characters it uses, how often words repeat), one at its page data (source,
-language, length and layout). Both start from the labelled documents. Over a
-few rounds each then labels the unlabelled documents that it is surest of for
-the other one to learn from. In the end both are calibrated on labelled
+language, length and layout). Both start from the labelled documents. In each
+round all other documents are scored, and those that one classifier is sure of
+become examples for the other one. In the end both are calibrated on labelled
 documents that neither has seen, and their calibrated views are combined into
 one score for every document.
+
+The examples are never gathered. A view is a linear model that needs only the sums
+of products of its features, which every task adds up for its own documents.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from math import log1p
 from operator import eq
@@ -18,18 +22,21 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plover.session import materialize, ship_package
 
-# Bounds on what is gathered for training. All documents are scored.
+# Labelled documents that are gathered for training, at most.
 LABELLED_SAMPLE = 6_000
-UNLABELLED_SAMPLE = 6_000
-ROUNDS = 4
-# Documents a view passes on per round, and the least confidence for it.
-PASSED_ON = 500
+ROUNDS = 3
+# How sure a view must be of a document to hand it to the other one.
 CONFIDENT = 0.95
+# Weight of all documents handed over, against that of the labelled ones.
+HANDED_OVER_WEIGHT = 1.0
+# Rows in which the tasks' sums reach the driver, for each view and class.
+_SUMS = 8
 _SOURCE_BINS = 32
 
 
@@ -102,76 +109,112 @@ class QualityModel:
         return 1 / (1 + np.exp(-self.combined.log_odds(self.views(text, page))))
 
 
-def co_train(text: np.ndarray, page: np.ndarray, label: np.ndarray) -> QualityModel | None:
-    """Fit both views; ``label`` is 1, 0, or NaN for unlabelled documents.
-
-    Every fifth labelled document is kept for calibration. None when the
-    labelled documents do not show both classes in both parts.
-    """
-    labelled, pool = np.flatnonzero(~np.isnan(label)), np.flatnonzero(np.isnan(label))
-    held, seen = labelled[::5], labelled[np.arange(len(labelled)) % 5 > 0]
-    if min(len(np.unique(label[held])), len(np.unique(label[seen]))) < 2:
-        return None
-    views = {"text": text, "page": page}
-    known = {name: (seen, label[seen]) for name in views}
-    share = label[seen].mean()
-    free = {name: np.ones(len(pool), dtype=bool) for name in views}
-    for _ in range(ROUNDS):
-        models = {name: fit_linear(x[known[name][0]], known[name][1]) for name, x in views.items()}
-        for name, other in (("text", "page"), ("page", "text")):
-            odds = models[name].log_odds(views[name][pool])
-            sure = 1 / (1 + np.exp(-np.abs(odds))) >= CONFIDENT
-            for kind, part in ((1.0, share), (0.0, 1 - share)):  # in the labels' proportion
-                own = np.flatnonzero(free[other] & sure & ((odds > 0) == (kind == 1)))
-                own = own[np.argsort(-np.abs(odds[own]), kind="stable")][:int(PASSED_ON * part)]
-                free[other][own] = False
-                rows, labels = known[other]
-                known[other] = np.append(rows, pool[own]), np.append(labels, np.full(len(own), kind))
-    models = {name: fit_linear(x[known[name][0]], known[name][1]) for name, x in views.items()}
-    odds = np.column_stack([models[name].log_odds(views[name][held]) for name in ("text", "page")])
-    return QualityModel(models["text"], models["page"], fit_linear(odds, label[held], penalty=0.1))
-
-
 def _features(docs: DataFrame) -> DataFrame:
     @F.pandas_udf("struct<text_view array<float>, page_view array<float>>")
     def features(text: pd.Series, source: pd.Series, lang: pd.Series) -> pd.DataFrame:
         return pd.DataFrame({"text_view": [text_features(t) for t in text],
                              "page_view": [page_features(*x) for x in zip(text, source, lang)]})
 
-    return docs.select("label", features("text", "source", "lang").alias("f")).select("label", "f.*")
+    return docs.select("hash", "label", features("text", "source", "lang").alias("f")).select("hash", "label", "f.*")
 
 
-def _smallest_hashes(ids: DataFrame, n: int) -> DataFrame:
-    return ids.orderBy(F.xxhash64("id"), "id").limit(n)
+def _products(x: np.ndarray) -> np.ndarray:
+    """Sums of products of all pairs of features, a constant first one included."""
+    rows = np.column_stack([np.ones(len(x)), x.astype(np.float64)])
+    return rows.T @ rows
+
+
+def fit_view(x: np.ndarray, y: np.ndarray, handed_over: dict[int, np.ndarray], penalty: float = 3e-3) -> Linear:
+    """A linear model of labelled examples and of the sums of those handed over.
+
+    Least squares give the direction that tells the classes apart. The handed-over
+    classes count in the proportion of the labels. Logistic regression on the
+    labelled examples then turns places along the direction into log-odds.
+    """
+    classes = {c: _products(x[y == c]) for c in (0, 1)}
+    total = np.zeros_like(classes[0])
+    target = np.zeros(len(total))
+    for c, own in classes.items():
+        more = handed_over.get(c)
+        if more is not None and more[0, 0]:
+            own = own + more * (HANDED_OVER_WEIGHT * own[0, 0] / more[0, 0])
+        total += own
+        target += (2 * c - 1) * own[0]
+    n = total[0, 0]
+    mean = total[0, 1:] / n
+    spread = np.sqrt(np.maximum(np.diag(total)[1:] / n - mean ** 2, 0))
+    spread[spread < 1e-6] = 1e6  # a feature that never varied says nothing
+    scaled = (total[1:, 1:] / n - np.outer(mean, mean)) / np.outer(spread, spread)
+    direction = np.linalg.solve(scaled + penalty * np.eye(len(mean)), (target[1:] / n - mean * target[0] / n) / spread)
+    along = fit_linear(((x - mean) / spread @ direction)[:, None], y, penalty=0.1)
+    slope = along.weights[1] / along.spread[0]
+    return Linear(mean, spread, np.append(along.weights[0] - slope * along.mean[0], slope * direction))
+
+
+def _hand_over(docs: DataFrame, models: dict[str, Linear]) -> dict[str, dict[int, np.ndarray]]:
+    """Per view and class, the sums over all documents that the other view is sure of."""
+    least = np.log(CONFIDENT / (1 - CONFIDENT))
+
+    def add_up(frames: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+        sums = {}
+        for frame in frames:
+            views = {"text": np.stack([text_features(t) for t in frame["text"]]),
+                     "page": np.stack([page_features(*x) for x in zip(frame["text"], frame["source"], frame["lang"])])}
+            for view, other in (("text", "page"), ("page", "text")):
+                odds = models[other].log_odds(views[other])
+                for kind, sure in ((1, odds >= least), (0, odds <= -least)):
+                    if sure.any():
+                        sums[view, kind] = sums.get((view, kind), 0) + _products(views[view][sure])
+        part = TaskContext.get().partitionId() % _SUMS
+        yield pd.DataFrame([(view, kind, part, own.tobytes()) for (view, kind), own in sums.items()],
+                           columns=["view", "kind", "part", "sums"])
+
+    def merge(frame: pd.DataFrame) -> pd.DataFrame:
+        merged = sum(np.frombuffer(x) for x in frame["sums"])
+        return frame.head(1).assign(sums=[merged.tobytes()])
+
+    schema = "view string, kind int, part int, sums binary"
+    rows = docs.mapInPandas(add_up, schema).groupBy("view", "kind", "part").applyInPandas(merge, schema).collect()
+    found: dict[str, dict[int, np.ndarray]] = {"text": {}, "page": {}}
+    for row in rows:
+        own = np.frombuffer(row.sums)
+        size = int(len(own) ** 0.5)
+        found[row["view"]][row.kind] = found[row["view"]].get(row.kind, 0) + own.reshape(size, size)
+    return found
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           source_col: str = "source", lang_col: str = "lang", label_col: str = "quality") -> QualityModel | None:
-    """Train on a bounded sample of labelled and unlabelled documents.
+    """Train on a bounded sample of labelled documents, and on all others.
 
-    At most ``LABELLED_SAMPLE`` labels and ``UNLABELLED_SAMPLE`` documents are
-    drawn, those with the smallest hashes of their ids. A document with several
-    labels has their majority; ties, null labels and null ids are left out.
-    Returns None when the labels do not show both classes.
+    At most ``LABELLED_SAMPLE`` labelled rows are gathered, equal ones once: those
+    with the smallest hashes. Every fifth is kept for calibration. A document with
+    several labels has their majority; ties, null labels and null ids are left
+    out. Returns None when the labels do not show both classes in both parts.
     """
     ship_package(docs.sparkSession)
     known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where("id is not null")
-             .groupBy("id").agg(F.avg("label").alias("label")))
-    drawn = _smallest_hashes(known.where("label <> 0.5"), LABELLED_SAMPLE)
-    others = _smallest_hashes(docs.select(F.col(id_col).alias("id")).where("id is not null"),
-                              LABELLED_SAMPLE + UNLABELLED_SAMPLE).join(known, "id", "left_anti")
-    wanted = materialize(drawn.select("id", F.round("label").alias("label"))
-                         .unionByName(others.limit(UNLABELLED_SAMPLE).select("id", F.lit(None).cast("double").alias("label"))),
-                         "quality-sample")
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(source_col).alias("source"),
-                        F.col(lang_col).alias("lang"))
-            .join(F.broadcast(wanted), "id"))  # at most the two sample sizes
-    sample = _features(rows).toPandas()
-    if sample.empty:
+             .groupBy("id").agg(F.avg("label").alias("label")).where("label <> 0.5"))
+    drawn = materialize(known.orderBy(F.xxhash64("id"), "id").limit(LABELLED_SAMPLE)
+                        .select("id", F.round("label").alias("label")), "quality-labels")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(source_col).alias("source"),
+                       F.col(lang_col).alias("lang"))
+    labelled = rows.join(F.broadcast(drawn), "id").withColumn("hash", F.xxhash64("id", "text", "source", "lang"))
+    bounded = labelled.dropDuplicates(["hash"]).orderBy("hash").limit(LABELLED_SAMPLE)
+    sample = _features(bounded.select("hash", "label", "text", "source", "lang")).toPandas().sort_values("hash")
+    label = sample["label"].to_numpy(dtype=np.float64)
+    held = np.arange(len(label)) % 5 == 0
+    if min(len(np.unique(label[held])), len(np.unique(label[~held]))) < 2:
         return None
-    order = np.argsort([crc32(np.asarray(t).tobytes()) for t in sample["text_view"]], kind="stable")
-    text, page = (np.stack(sample[c].to_list())[order] for c in ("text_view", "page_view"))
-    return co_train(text, page, sample["label"].to_numpy(dtype=np.float64)[order])
+    views = {"text": np.stack(sample["text_view"].to_list()), "page": np.stack(sample["page_view"].to_list())}
+    others = rows.join(F.broadcast(drawn.select("id")), "id", "left_anti").select("text", "source", "lang")
+    handed_over: dict[str, dict[int, np.ndarray]] = {"text": {}, "page": {}}
+    for left in range(ROUNDS, -1, -1):
+        models = {name: fit_view(x[~held], label[~held], handed_over[name]) for name, x in views.items()}
+        if left:
+            handed_over = _hand_over(others, models)
+    odds = np.column_stack([models[name].log_odds(views[name][held]) for name in ("text", "page")])
+    return QualityModel(models["text"], models["page"], fit_linear(odds, label[held], penalty=0.1))
 
 
 def score_column(model: QualityModel | None, text: Column, source: Column, lang: Column) -> Column:
