@@ -17,33 +17,55 @@ from plover.session import materialize
 from plover.sources.tables import read_table
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Store the documents with a number for each row: ``(row, text, document)``.
+
+    Ids may be null or shared, and rows may be equal, so documents are kept and left
+    out by this number. Their columns lie in one, safe from columns of equal name.
+    """
+    return materialize(docs.select(F.monotonically_increasing_id().alias("row"), "text", F.struct(*docs.columns).alias("document")),
+                       "numbered-documents")
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    return broadcast_lookup(docs, materialize(rows, "documents-left-out"), "row", "left_anti").select("document.*")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out the documents that the quality classifier rejects."""
     model = quality.train(docs, read_table(spark, root, "labels"))
-    return quality.classify(docs, model).where("keep").select(*docs.columns)
+    rows = docs.select("text", "source", "lang", F.struct(*docs.columns).alias("document"))
+    return quality.classify(rows, model).where("keep").select("document.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    groups = simhash.near_duplicate_groups(docs.select("doc_id", "text"))
-    surplus = materialize(groups.where("doc_id <> component_id").select("doc_id"), "surplus-copies")
-    return broadcast_lookup(docs, surplus, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document of every group of near duplicates."""
+    rows = _numbered(docs)
+    groups = simhash.near_duplicate_groups(rows, id_col="row")
+    return _without(rows, groups.where("row <> component_id").select("row"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leave out documents that repeat too much of the benchmark."""
-    found = decontamination.contamination(docs.select("doc_id", "text"), read_table(spark, root, "benchmark"))
-    bad = materialize(found.where("contaminated").select("doc_id"), "contaminated")
-    return broadcast_lookup(docs, bad, "doc_id", "left_anti").select(*docs.columns)
+    """Leave out documents of which the benchmark's passages make up too much.
+
+    That is one word in twenty, in exact passages or in near ones.
+    """
+    rows = _numbered(docs)
+    found = decontamination.contamination(rows, read_table(spark, root, "benchmark"), doc_id="row", near=True)
+    return _without(rows, found.where("contaminated or near_contaminated").select("row"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace passwords, keys and other secrets in the texts by a mask."""
-    found = secret_scan.scan(docs, secret_scan.learn_from(docs), out="_secrets")
-    changed = F.size("_secrets") > 0
-    clean = found.withColumn("text", secret_scan.redact(F.col("text"), F.col("_secrets")))
-    return (clean.withColumn("n_chars", F.when(changed, F.length("text").cast("bigint")).otherwise(F.col("n_chars")))
-            .select(*docs.columns))
+    rows = docs.select("text", F.struct(*docs.columns).alias("document"))
+    found = secret_scan.scan(rows, secret_scan.learn_from(docs))
+    clean = secret_scan.redact(F.col("text"), F.col("secrets"))
+    changed = F.size("secrets") > 0
+    own = {c: F.col("document").getField(c) for c in docs.columns}
+    own["text"] = clean
+    if "n_chars" in own:
+        own["n_chars"] = F.when(changed, F.length(clean).cast("bigint")).otherwise(own["n_chars"])
+    return found.select(*[value.alias(name) for name, value in own.items()])
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

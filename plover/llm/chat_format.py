@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
-from math import ceil
+from math import ceil, isfinite
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -71,7 +71,8 @@ class ChatWriter:
         self.attach(part, max(1, ceil((part["width"] or 0) / PATCH) * ceil((part["height"] or 0) / PATCH)))
 
     def visit_audio(self, part: dict) -> None:
-        self.attach(part, max(1, ceil((part["seconds"] or 0) * AUDIO_TOKENS)))
+        seconds = part["seconds"] or 0
+        self.attach(part, max(1, ceil(seconds * AUDIO_TOKENS)) if isfinite(seconds) else 1)
 
     def visit_document(self, part: dict) -> None:
         self.attach(part, max(1, (part["pages"] or 0) * PAGE_TOKENS))
@@ -79,15 +80,18 @@ class ChatWriter:
     def visit_turn(self, turn: dict) -> None:
         role = turn["role"] or ""
         self.write(TURN + escape(role).replace("\n", "\\n") + "\n")
-        start = self.length
         for part in turn["content"] or ():
-            if part is not None:
-                visit = getattr(self, f"visit_{part['type']}", None)
-                if visit is None:
-                    raise ValueError(f"unknown content type {part['type']!r}")
-                visit(part)
-        if role in self.loss_roles and self.length > start:
-            self.loss.append({"start": start, "end": self.length})
+            if part is None or part["type"] is None:
+                continue
+            visit = getattr(self, f"visit_{part['type']}", None)
+            if visit is None:
+                raise ValueError(f"unknown content type {part['type']!r}")
+            start = self.length
+            visit(part)
+            if role in self.loss_roles and part["type"] == "text" and self.length > start:
+                if self.loss and self.loss[-1]["end"] == start:
+                    start = self.loss.pop()["start"]
+                self.loss.append({"start": start, "end": self.length})
         self.write(END + "\n")
 
 
@@ -99,8 +103,10 @@ def format_chats(messages: DataFrame, chat_col: str = "conv_id", turn_col: str =
     content, null turns come first. ``loss`` lists the spans (code points, end
     exclusive) of what the model shall learn to write. A null role is an empty
     one, null content and null texts are empty, repeated messages stay, and the
-    messages with a null chat id form one chat. A part of another type than
-    text, image, audio or document is an error.
+    messages with a null chat id form one chat. Null parts and parts without a type
+    are passed over; one of another type than text, image, audio or document is an
+    error. Sizes that are missing or no finite number count as the least. Placeholders
+    of attachments are never in ``loss``: a model writes text only.
     """
     ship_package(messages.sparkSession)
     loss_roles = tuple(loss_roles)

@@ -123,7 +123,7 @@ def passage_hits(postings: DataFrame, items: DataFrame, window: int = WINDOW_WOR
 
 
 def near_passages(texts: DataFrame, postings: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``(row, item, item_id)`` of documents and the items of which they hold a near passage.
+    """``(row, item, item_id, size)`` of documents and the items of which they hold a near passage.
 
     A passage has ``window`` consecutive words of an item (all, if it is
     shorter). It is near when the document has its words, but for one in
@@ -172,7 +172,7 @@ def near_passages(texts: DataFrame, postings: DataFrame, items: DataFrame, windo
         return F.exists(F.zip_with(at, F.slice(at, least, F.size("passage")), lambda a, b: b - a), lambda d: d < F.col("size"))
 
     shift = F.col("doc_at") - F.col("at")
-    return places.where(F.exists(F.sequence(shift - NEAR_SHIFT, shift), holds_passage)).select("row", "item", "item_id").distinct()
+    return places.where(F.exists(F.sequence(shift - NEAR_SHIFT, shift), holds_passage)).select("row", "item", "item_id", "size").distinct()
 
 
 def _item() -> Column:
@@ -192,7 +192,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     id counts, as a null among the ids. Null and wordless texts
     have no words and are clean; a word that several items cover counts once.
     With ``near``, ``near_items`` lists the items found by ``near_passages`` in
-    the same way; the other columns stay exact.
+    the same way, and ``near_contaminated`` tells whether one passage of each makes
+    up the same share of the document. There only items of ``window`` words or more
+    count, as a few words come near each other by chance. The other columns stay exact.
     """
     items = materialize(item_words(benchmark, item_id, item_text), "decontamination-items")
     texts = number_rows(docs, doc_id, text_col)
@@ -210,8 +212,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     rows, none = lengths.join(per_row, "row", "left"), F.array().cast("array<string>")
     if near:
         rows = rows.join(near_passages(texts, postings, items, window).groupBy("row").agg(
-            F.transform(F.array_sort(F.collect_set(_item())), lambda i: i["id"]).alias("near_items")), "row", "left")
+            F.transform(F.array_sort(F.collect_set(_item())), lambda i: i["id"]).alias("near_items"),
+            F.sum(F.when(F.col("size") == window, F.col("size"))).alias("near_words")), "row", "left")
     return rows.select(F.col("doc_id").alias(doc_id), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                        F.coalesce("items", none).alias("items"),
                        F.coalesce((F.col("n_hit") > 0) & enough, F.lit(False)).alias("contaminated"),
-                       *([F.coalesce("near_items", none).alias("near_items")] if near else []))
+                       *([F.coalesce("near_items", none).alias("near_items"),
+                          F.coalesce(F.col("near_words") * one_word_in >= F.col("n_words"), F.lit(False)).alias("near_contaminated")]
+                         if near else []))

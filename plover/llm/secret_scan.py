@@ -33,6 +33,8 @@ PRIOR_SHARE = 0.1
 # Natural logarithm of how much likelier a secret must be as a random string.
 THRESHOLD = 12.0
 
+# Matches whose places are added up together.
+_BLOCK = 128
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -50,16 +52,32 @@ def with_matches(df: DataFrame, text: Column, pattern: str, group: int, out: str
 
     df = df.withColumn("_gaps", F.split(text, pattern)).withColumn("_whole", all_of(0))
     df = df.withColumn("_value", all_of(group) if group else F.col("_whole"))
-    start = F.struct(F.length(F.get("_gaps", F.lit(0))).alias("at"), F.array().cast(_SPANS).alias("spans"))
+    count = F.size("_whole")
+
+    def in_block(first: Column) -> Column:
+        return F.sequence(first, F.least(first + _BLOCK, count) - 1)
+
+    def passed(i: Column) -> Column:
+        return F.length(F.get("_whole", i)) + F.length(F.get("_gaps", i + 1))
+
+    # Lists grow by copying, so places are added up for blocks first and then
+    # within each block: long texts with many matches take time in proportion.
+    blocks = F.sequence(F.lit(0), count - 1, F.lit(_BLOCK))
+    lengths = F.transform(blocks, lambda first: F.aggregate(in_block(first), F.lit(0), lambda total, i: total + passed(i)))
+    starts = F.aggregate(lengths, F.array(F.length(F.get("_gaps", F.lit(0)))),
+                         lambda places, n: F.array_append(places, F.element_at(places, -1) + n))
 
     def step(so_far: Column, i: Column) -> Column:
         end = so_far["at"] + F.length(F.get("_whole", i))
         span = F.struct(so_far["at"].alias("start"), end.alias("end"), F.get("_value", i).alias("value"))
-        return F.struct((end + F.length(F.get("_gaps", i + 1))).alias("at"),
-                        F.concat(so_far["spans"], F.array(span)).alias("spans"))
+        return F.struct((so_far["at"] + passed(i)).alias("at"), F.array_append(so_far["spans"], span).alias("spans"))
+
+    def spans(first: Column, at: Column) -> Column:
+        return F.aggregate(in_block(first), F.struct(at.alias("at"), F.array().cast(_SPANS).alias("spans")), step, lambda x: x["spans"])
 
-    places = F.aggregate(F.sequence(F.lit(0), F.size("_whole") - 1), start, step, lambda x: x["spans"])
-    return df.withColumn(out, F.when(found, places).otherwise(F.array().cast(_SPANS))).drop("_gaps", "_whole", "_value")
+    df = df.withColumn("_blocks", F.when(found, F.arrays_zip(blocks.alias("first"), F.slice(starts, 1, F.size(blocks)).alias("at"))))
+    places = F.flatten(F.transform("_blocks", lambda b: spans(b["first"], b["at"])))
+    return df.withColumn(out, F.when(found, places).otherwise(F.array().cast(_SPANS))).drop("_gaps", "_whole", "_value", "_blocks")
 
 
 def with_base_spans(df: DataFrame, text: Column) -> DataFrame:
@@ -151,7 +169,10 @@ def scan(docs: DataFrame, ratios: Sequence[float], text_col: str = "text", out:
     Random strings that overlap another kind are left to it. Null and empty
     texts have none. All rows and columns stay; one named ``out`` is replaced.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    text = F.coalesce(F.col("text"), F.lit(""))
+    # The document's own columns, whatever their names, are out of the way in one.
+    kept = [F.col(c) for c in docs.columns if c != out]
+    docs = docs.select(F.struct(*kept).alias("document"), F.col(text_col).alias("text"))
     df = with_matches(with_base_spans(docs, text), text, TOKEN, 0, "_tokens")
     base = F.concat("_assign", "_access", "_hex")
     new = F.filter("_tokens", lambda t: ~F.exists(base, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
@@ -165,9 +186,8 @@ def scan(docs: DataFrame, ratios: Sequence[float], text_col: str = "text", out:
     ranked = F.concat(*[with_rank(spans, rank) for rank, spans in enumerate(
         [F.col("_assign"), F.col("_access"), F.col("_hex"), new])])
     names = F.array(*map(F.lit, kinds))
-    return df.withColumn(out, F.transform(F.array_sort(ranked), lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), F.get(names, s["rank"]).alias("kind"))
-    )).drop("_assign", "_access", "_hex", "_tokens")
+    return df.select("document.*", F.transform(F.array_sort(ranked), lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), F.get(names, s["rank"]).alias("kind"))).alias(out))
 
 
 def redact(text: Column, secrets: Column, mask: str = MASK) -> Column:

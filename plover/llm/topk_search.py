@@ -105,7 +105,8 @@ def top_k_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col:
     Returns ``(query_id, rank, id, score)``, ranks from 1, equal scores to the
     smaller id, fewer rows where there are fewer candidates. Rows with a null id,
     and vectors that are null, empty or hold null or non-finite components, take
-    no part; only vectors of equal length are compared. Ids must be unique.
+    no part; only vectors of equal length are compared. Repeated rows count once;
+    an id with several vectors stands for the smallest of them, component by component.
 
     Queries go to the tasks in blocks of bounded size, one pass over the vectors
     each; a pass is written to the shared folder before the next begins.
@@ -115,7 +116,8 @@ def top_k_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col:
     usable = materialize(
         vectors.select(F.col(id_col).cast("bigint").alias("id"), quantise(F.col(vector_col), scale).alias("v"),
                        F.coalesce(is_query, F.lit(False)).alias("is_query"))
-        .where("id is not null and v is not null"), "topk-vectors")
+        .where("id is not null and v is not null")
+        .groupBy("id").agg(F.min("v").alias("v"), F.max("is_query").alias("is_query")), "topk-vectors")
     lengths = usable.where("is_query").groupBy(F.size("v").alias("length")).count().collect()
     result = None
     for length, n_queries in sorted(map(tuple, lengths)):
