@@ -148,14 +148,23 @@ def near_passages(texts: DataFrame, postings: DataFrame, items: DataFrame, windo
         leads.withColumn("size", size).where(F.col("rank") <= 1 + _may_lack(F.col("size"))).join(others, "item").join(whole, "item")
         .select("item", "item_id", "at", "word", "size",
                 F.transform(F.filter(within_reach("leads"), lambda w: w["at"] != F.col("at")), lambda w: w["word"]).alias("others"),
-                within_reach("all").alias("passage")), "decontamination-near-lead")
+                within_reach("all").alias("passage"))
+        .withColumn("words_of_passage", F.array_distinct(F.transform("passage", lambda w: w["word"])))
+        .withColumn("least_distinct", F.array_min(F.transform(
+            F.sequence(F.lit(1), F.size("passage") - F.col("size") + 1),
+            lambda i: F.size(F.array_distinct(F.transform(F.slice("passage", i, F.col("size")), lambda w: w["word"]))))) - _may_lack(F.col("size"))),
+        "decontamination-near-lead")
 
     # The document's words from ``begin`` on, as far as a passage around the lead word can go.
     begin = F.greatest(F.lit(0), F.col("doc_at") - F.col("size") - NEAR_SHIFT)
     around = F.slice("words", begin + 1, 2 * (F.col("size") + NEAR_SHIFT) + 1)
-    # A passage of two words or more has a second one of the rarest. An array of one
-    # or none, taken apart, hands on the words around without the whole document.
-    promising = F.when((F.col("size") == 1) | F.arrays_overlap("others", around), F.array(F.struct(begin.alias("begin"), around.alias("words"))))
+    # A passage of two words or more has a second one of the rarest, and enough
+    # different words. An array of one or none, taken apart, hands on the words
+    # around without the whole document.
+    promising = F.when(
+        ((F.col("size") == 1) | F.arrays_overlap("others", around))
+        & (F.size(F.array_intersect("words_of_passage", around)) >= F.col("least_distinct")),
+        F.array(F.struct(begin.alias("begin"), around.alias("words"))))
     places = (broadcast_lookup(texts.select("row", "words", F.posexplode("words").alias("doc_at", "word")), leads, "word")
               .select("row", "item", "item_id", "at", "size", "passage", "doc_at", F.explode(promising).alias("around")))
     least = F.col("size") - _may_lack(F.col("size"))
