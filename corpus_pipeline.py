@@ -18,13 +18,14 @@ from plover.sources.tables import read_table
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Store the documents with a number for each row: ``(row, text, document)``.
+    """Store the documents with a number for each row, and return ``(row, text, document)``.
 
     Ids may be null or shared, and rows may be equal, so documents are kept and left
     out by this number. Their columns lie in one, safe from columns of equal name.
     """
-    return materialize(docs.select(F.monotonically_increasing_id().alias("row"), "text", F.struct(*docs.columns).alias("document")),
-                       "numbered-documents")
+    stored = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("document")),
+                         "numbered-documents")
+    return stored.withColumn("text", F.col("document.text"))
 
 
 def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
