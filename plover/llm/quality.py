@@ -35,6 +35,8 @@ ROUNDS = 3
 CONFIDENT = 0.95
 # Weight of all documents handed over, against that of the labelled ones.
 HANDED_OVER_WEIGHT = 1.0
+# Documents whose features a task holds at a time.
+_ROWS = 500
 # Rows in which the tasks' sums reach the driver, for each view and class.
 _SUMS = 8
 _SOURCE_BINS = 32
@@ -157,7 +159,7 @@ def _hand_over(docs: DataFrame, models: dict[str, Linear]) -> dict[str, dict[int
 
     def add_up(frames: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
         sums = {}
-        for frame in frames:
+        for frame in (whole.iloc[i:i + _ROWS] for whole in frames for i in range(0, len(whole), _ROWS)):
             views = {"text": np.stack([text_features(t) for t in frame["text"]]),
                      "page": np.stack([page_features(*x) for x in zip(frame["text"], frame["source"], frame["lang"])])}
             for view, other in (("text", "page"), ("page", "text")):
@@ -224,10 +226,12 @@ def score_column(model: QualityModel | None, text: Column, source: Column, lang:
 
     @F.pandas_udf("struct<text_score double, page_score double, score double>")
     def score(texts: pd.Series, sources: pd.Series, langs: pd.Series) -> pd.DataFrame:
-        t = np.stack([text_features(x) for x in texts]) if len(texts) else np.empty((0, 259))
-        p = np.stack([page_features(*x) for x in zip(texts, sources, langs)]) if len(texts) else np.empty((0, 69))
-        views = probability(model.views(t, p))
-        return pd.DataFrame({"text_score": views[:, 0], "page_score": views[:, 1], "score": model.score(t, p)})
+        scores = np.empty((len(texts), 3))
+        for i in range(0, len(texts), _ROWS):
+            own = [column.iloc[i:i + _ROWS] for column in (texts, sources, langs)]
+            t, p = np.stack([text_features(x) for x in own[0]]), np.stack([page_features(*x) for x in zip(*own)])
+            scores[i:i + _ROWS] = np.column_stack([probability(model.views(t, p)), model.score(t, p)])
+        return pd.DataFrame(scores, columns=["text_score", "page_score", "score"])
 
     if model is None:
         nothing = F.lit(None).cast("double")
