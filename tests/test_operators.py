@@ -80,10 +80,10 @@ def test_keyed_aggregates(spark):
     assert means == pytest.approx({k: sum(own) / len(own) if own else None for k, own in known.items()})
     gathered = {r.k: (Counter(r["values"]), r["t"]) for r in agg.group_by_key(df, ["k"], "v", total="t").collect()}
     assert gathered == {k: (Counter(own), sum(known[k]) if known[k] else None) for k, own in groups.items()}
-    # Per key, the sum over the value's sign of the largest value there.
+    # Per key, the sum over the value's sign of the largest value there, or of 0 if that is larger.
     two = agg.two_level_aggregate(df.where("v is not null").withColumn("sign", F.signum("v")), ["k"], "sign", F.max("v"), F.sum, "out")
     assert dict(map(tuple, two.collect())) == {
-        k: sum(max(part) for part in ([v for v in own if v < 0], [v for v in own if v == 0], [v for v in own if v > 0]) if part)
+        k: sum(max(0, *part) for part in ([v for v in own if v < 0], [v for v in own if v == 0], [v for v in own if v > 0]) if part)
         for k, own in known.items() if own}
 
 
