@@ -125,6 +125,31 @@ def rejected_lines(log: DataFrame) -> DataFrame:
                         ["file_name", "line_no", "arrived_at", "line", "reason"])
 
 
+def recoverable_clicks(rejected: DataFrame) -> DataFrame:
+    """Read rejected rows by looser rules: fill their typed fields where that works.
+
+    Fields lie between runs of spaces and tabs. The time may be in seconds, and
+    the user is the first all-digit field from the fourth on, so that a city's
+    name may hold spaces. Rows that lack any field keep null in all of them.
+    """
+    f, place = F.col("_f"), F.col("_place")
+    ts = digits_as_long(field(f, 1))
+    ts_ms = (F.when(ts.between(MIN_TS_MS, MAX_TS_MS - 1), ts)
+             .when(ts.between(MIN_TS_MS // 1000, MAX_TS_MS // 1000 - 1), ts * 1000))
+    all_digits = F.transform(F.slice(f, 4, F.size(f)), lambda text: text.rlike(_DIGITS))
+    user, ad = digits_as_long(F.get(f, place + 2)), F.get(f, place + 3)
+    ok = (place > 0) & F.col("_ts").isNotNull() & user.isNotNull() & ad.isNotNull()
+    return (rejected.withColumn("_f", F.split(F.btrim("line", F.lit(" \t")), "[ \t]+", -1))
+            .withColumns({"_ts": ts_ms, "_place": F.array_position(all_digits, True).cast("int")})
+            .withColumns({
+                "event_ts": F.when(ok, F.timestamp_millis(F.col("_ts"))),
+                "province": F.when(ok, field(f, 2)),
+                "city": F.when(ok, F.array_join(F.slice(f, F.lit(3), place), " ")),
+                "user_id": F.when(ok, user),
+                "ad_id": F.when(ok, ad),
+            }).drop("_f", "_ts", "_place"))
+
+
 def province_ad_pairs(log: DataFrame) -> DataFrame:
     """(province, ad) of every well-formed line, for click counting.
 

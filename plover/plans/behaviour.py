@@ -1,4 +1,4 @@
-"""How users move and return: ad transitions, retention, ads that share users."""
+"""How users move and return: ad transitions, retention, open sessions, ads that share users."""
 
 from __future__ import annotations
 
@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plover.operators.asof import HOUR_US, asof_join
+from plover.operators.joins import broadcast_lookup
 from plover.operators.ranking import top_k_global, with_position
-from plover.plans.clicks import SESSION_GAP_US, click_log, clicks_table, dedup_clicks, utc_day
+from plover.plans.clicks import SESSION_GAP_US, click_log, clicks_table, dedup_clicks, user_click_sessions, utc_day
 from plover.plans.profiles import history, kept_records, profile_lines
 from plover.session import materialize, ship_package
 
 # Ads whose common users are counted together.
 ADS_PER_BLOCK = 1_024
+DAY_US = 24 * HOUR_US
+MINUTE_US = HOUR_US // 60
 
 
 def clicks_with_profile_at_time(spark: SparkSession, root: str) -> DataFrame:
@@ -91,6 +94,38 @@ def user_retention_by_first_day(spark: SparkSession, root: str) -> DataFrame:
     return retention(clicks_table(spark, root, "event_ts", "user_id"))
 
 
+def open_sessions_peak(sessions: DataFrame, slot_us: int = MINUTE_US) -> DataFrame:
+    """Per UTC day the most sessions open at one instant, and the first such instant.
+
+    Both ends of a session count as open. Starts and ends are added up per instant, and
+    these changes per slot of the day. A slot begins with the sum of the slots before it,
+    so instants are put in order within slots only, never a whole day in one task.
+    """
+    start, end = F.unix_micros("session_start"), F.unix_micros("session_end")
+    days = sessions.select(start.alias("start"), end.alias("end"), F.explode(F.sequence(
+        F.unix_date(utc_day(F.col("session_start"))), F.unix_date(utc_day(F.col("session_end"))))).alias("day"))
+    midnight = F.col("day").cast("bigint") * DAY_US
+    opened = F.struct((F.greatest("start", midnight) - midnight).alias("at"), F.lit(1).alias("change"))
+    closed = F.struct((F.least(F.col("end") + 1, midnight + DAY_US) - midnight).alias("at"), F.lit(-1).alias("change"))
+    changes = materialize(days.select("day", F.explode(F.array(opened, closed)).alias("c"))
+                          .groupBy("day", F.floor(F.col("c.at") / F.lit(slot_us)).alias("slot"), F.col("c.at").alias("at"))
+                          .agg(F.sum("c.change").alias("change")), "session-changes")
+    earlier = Window.partitionBy("day").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = (changes.groupBy("day", "slot").agg(F.sum("change").alias("change"))
+             .select("day", "slot", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before")))
+    so_far = F.sum("change").over(Window.partitionBy("day", "slot").orderBy("at").rowsBetween(Window.unboundedPreceding, 0))
+    open_now = broadcast_lookup(changes.withColumn("so_far", so_far), slots, ["day", "slot"])
+    peak = F.max(F.struct((F.col("before") + F.col("so_far")).alias("open"), (-F.col("at")).alias("minus_at")))
+    return (open_now.groupBy("day").agg(peak.alias("peak"))
+            .select(F.date_from_unix_date("day").alias("day"), F.col("peak.open").alias("peak"),
+                    F.timestamp_micros(midnight - F.col("peak.minus_at")).alias("peak_at")))
+
+
+def peak_open_sessions_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """The highest number of sessions open at the same moment of each day, and when it was reached."""
+    return open_sessions_peak(user_click_sessions(spark, root))
+
+
 def _common_users(visits: DataFrame, lows: list[tuple[int, int]], size: int) -> DataFrame:
     """``(a, b, users)`` for ads ``a < b`` (numbers) of the given pairs of blocks.
 

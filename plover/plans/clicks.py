@@ -157,14 +157,14 @@ def ingest(log: DataFrame, out_dir: str, batch: str = "0") -> dict:
 
 
 def ingested_clicks(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The click table written by ``ingest``."""
-    return (spark.read.parquet(out_dir).where(F.col("outcome") == "accepted")
+    """The click table written by ``ingest``, with the clicks recovered since."""
+    return (spark.read.parquet(out_dir).where((F.col("outcome") == "accepted") | F.col("event_ts").isNotNull())
             .select(*CLICK_COLUMNS))
 
 
 def ingested_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantine table written by ``ingest``."""
-    return (spark.read.parquet(out_dir).where(F.col("outcome") == "rejected")
+    return (spark.read.parquet(out_dir).where((F.col("outcome") == "rejected") & F.col("event_ts").isNull())
             .select("file_name", "line_no", "arrived_at", "line", "reason"))
 
 

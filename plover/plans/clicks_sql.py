@@ -245,3 +245,44 @@ pairs AS (SELECT a.ad_id AS ad_a, b.ad_id AS ad_b, count(*) AS users
 SELECT CAST(row_number() OVER (ORDER BY users DESC, ad_a, ad_b) AS INTEGER) AS rnk, ad_a, ad_b, users
 FROM pairs ORDER BY rnk LIMIT 100
 """
+
+RECOVER_REJECTED_CLICKS = _CLICKS + """,
+r AS (
+  SELECT *, regexp_split_to_array(trim(line, ' ' || chr(9)), '[ \\t]+') AS g FROM c WHERE reason IS NOT NULL),
+u AS (
+  SELECT *, list_position([regexp_full_match(x, '[0-9]+') for x in g[4:]], true) AS k,
+         CASE WHEN regexp_full_match(g[1], '[0-9]+') THEN TRY_CAST(g[1] AS BIGINT) END AS n
+  FROM r),
+v AS (
+  SELECT *, CASE WHEN n BETWEEN 946684800000 AND 4102444799999 THEN n
+                 WHEN n BETWEEN 946684800 AND 4102444799 THEN n * 1000 END AS ms
+  FROM u WHERE k > 0)
+SELECT file_name, line_no, arrived_at, make_timestamptz(ms * 1000) AS event_ts, g[2] AS province,
+       array_to_string(g[3:k + 2], ' ') AS city, TRY_CAST(g[k + 3] AS BIGINT) AS user_id, g[k + 4] AS ad_id, reason
+FROM v WHERE ms IS NOT NULL AND TRY_CAST(g[k + 3] AS BIGINT) IS NOT NULL AND len(g) >= k + 4
+"""
+
+BILLABLE_CLICKS_PER_AD = _DEDUP.replace("WITH", "WITH RECURSIVE", 1) + """,
+k AS (SELECT user_id, ad_id, ets, advertiser FROM d JOIN ad_catalog USING (ad_id)),
+billed AS (
+  SELECT user_id, ad_id, min(ets) AS ets FROM k GROUP BY user_id, ad_id
+  UNION ALL
+  SELECT b.user_id, b.ad_id, min(k.ets)
+  FROM billed b JOIN k ON k.user_id = b.user_id AND k.ad_id = b.ad_id AND k.ets >= b.ets + INTERVAL 24 HOUR
+  GROUP BY b.user_id, b.ad_id),
+paid AS (SELECT CAST(ets AS DATE) AS day, ad_id, count(*) AS billed FROM billed GROUP BY 1, 2),
+counted AS (SELECT CAST(ets AS DATE) AS day, ad_id, advertiser, count(*) AS clicks FROM k GROUP BY 1, 2, 3)
+SELECT day, ad_id, advertiser, clicks, coalesce(billed, 0) AS billed FROM counted LEFT JOIN paid USING (day, ad_id)
+"""
+
+PEAK_OPEN_SESSIONS_PER_DAY = f"""
+WITH s AS (SELECT epoch_us(session_start) AS a, epoch_us(session_end) AS b FROM ({USER_CLICK_SESSIONS})),
+days AS (SELECT a, b, unnest(range(a // 86400000000, b // 86400000000 + 1)) AS day FROM s),
+changes AS (
+  SELECT day, greatest(a, day * 86400000000) AS moment, 1 AS change FROM days
+  UNION ALL SELECT day, b + 1, -1 FROM days WHERE b < (day + 1) * 86400000000),
+o AS (SELECT day, moment, sum(change) OVER (PARTITION BY day ORDER BY moment) AS n FROM changes)
+SELECT DATE '1970-01-01' + CAST(day AS INTEGER) AS day, CAST(max(n) AS BIGINT) AS peak,
+       make_timestamptz(arg_max(moment, (n, -moment))) AS peak_at
+FROM o GROUP BY day
+"""

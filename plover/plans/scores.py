@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -112,3 +115,53 @@ def report_cards(students: DataFrame, scores: DataFrame) -> DataFrame:
 def student_report_cards(spark: SparkSession, root: str) -> DataFrame:
     """A report card for every registered student."""
     return report_cards(read_table(spark, root, "students"), exam_scores(spark, root))
+
+
+def _pair_sums(best: pd.DataFrame) -> pd.DataFrame:
+    """Sums over the students of ``best`` for every two subjects that one of them has scores in."""
+    table = best.pivot(index="student_id", columns="subject", values="best_score")
+    has, x = table.notna().to_numpy(dtype=float), table.fillna(0).to_numpy(dtype=float)
+    n, total, squares, products = has.T @ has, x.T @ has, (x * x).T @ has, x.T @ x
+    a, b = np.nonzero(np.triu(n, 1))
+    names = table.columns.to_numpy()
+    sums = {"n": n[a, b], "x": total[a, b], "y": total[b, a], "xx": squares[a, b], "yy": squares[b, a], "xy": products[a, b]}
+    return pd.DataFrame({"subject_a": names[a], "subject_b": names[b]} | {k: v.astype("int64") for k, v in sums.items()})
+
+
+def subject_correlations(scores: DataFrame) -> DataFrame:
+    """Pearson's correlation of students' best scores for every two subjects they share.
+
+    Students lie together in a task, which adds up all pairs of subjects by matrix
+    products, some thousand rows at a time; no pairs are listed per student. The sums
+    are whole numbers, so ``r`` does not depend on how the rows are dealt. It is null
+    where one of the subjects has no two different scores.
+    """
+    best = (scores.where(F.col("score").isNotNull()).groupBy("student_id", "subject")
+            .agg(F.max("score").alias("best_score")))
+
+    def add_up(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for frame in frames:
+            if frame.empty:
+                continue
+            frame = frame if rest is None else pd.concat([rest, frame])
+            last = frame["student_id"] == frame["student_id"].iloc[-1]  # this student may go on
+            rest = frame[last]
+            yield _pair_sums(frame[~last])
+        if rest is not None:
+            yield _pair_sums(rest)
+
+    names = ["n", "x", "y", "xx", "yy", "xy"]
+    sums = (best.repartition("student_id").sortWithinPartitions("student_id")
+            .mapInPandas(add_up, "subject_a string, subject_b string, " + ", ".join(f"{c} bigint" for c in names))
+            .groupBy("subject_a", "subject_b").agg(*[F.sum(c).alias(c) for c in names]))
+    n, x, y, xx, yy, xy = (F.col(c).cast("decimal(19,0)") for c in names)
+    spread_x, spread_y = (n * xx - x * x).cast("double"), (n * yy - y * y).cast("double")
+    r = (n * xy - x * y).cast("double") / (F.sqrt(spread_x) * F.sqrt(spread_y))
+    return sums.select("subject_a", "subject_b", F.col("n").alias("students"),
+                       F.when((spread_x > 0) & (spread_y > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("r"))
+
+
+def subject_score_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Which subjects go together: how strongly results in one are tied to those in another."""
+    return subject_correlations(exam_scores(spark, root))

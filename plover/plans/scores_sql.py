@@ -46,3 +46,13 @@ g AS (
 SELECT id, name, coalesce(subjects, []) AS subjects, mean_best
 FROM students LEFT JOIN g ON id = student_id
 """
+
+SUBJECT_SCORE_CORRELATIONS = """
+WITH b AS (
+  SELECT student_id, subject, CAST(max(score) AS DOUBLE) AS best
+  FROM exam_scores WHERE score IS NOT NULL GROUP BY student_id, subject)
+SELECT x.subject AS subject_a, y.subject AS subject_b, count(*) AS students,
+       CASE WHEN min(x.best) < max(x.best) AND min(y.best) < max(y.best) THEN corr(x.best, y.best) END AS r
+FROM b x JOIN b y ON x.student_id = y.student_id AND x.subject < y.subject
+GROUP BY 1, 2
+"""
