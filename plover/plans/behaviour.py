@@ -202,3 +202,31 @@ def ad_pairs_by_shared_users(clicks: DataFrame, k: int = 100, block: int = ADS_P
 def top_ad_pairs_by_shared_users(spark: SparkSession, root: str) -> DataFrame:
     """The 100 pairs of ads with the most users in common."""
     return ad_pairs_by_shared_users(clicks_table(spark, root, "user_id", "ad_id"))
+
+
+def widest_joint_reach(clicks: DataFrame, k: int = 20) -> DataFrame:
+    """Up to ``k`` ads, each chosen for the most users that the ones before it don't reach.
+
+    A user is one row with the different ads clicked, so an array is never longer than
+    the list of ads. Leaving out the users already reached is then a filter on that
+    row: each choice reads the stored users once and shuffles only counts per ad.
+    """
+    users = materialize(clicks.select("user_id", "ad_id").distinct().groupBy("user_id")
+                        .agg(F.collect_list("ad_id").alias("ads")), "ads-per-user")
+
+    def reach(df: DataFrame) -> DataFrame:
+        return df.select(F.explode("ads").alias("ad_id")).groupBy("ad_id").agg(F.count(F.lit(1)).alias("users"))
+
+    chosen: list[tuple[int, str, int, int]] = []
+    left, reached = users, 0
+    while len(chosen) < k and (best := reach(left).orderBy(F.desc("users"), "ad_id").first()):
+        reached += best.users
+        chosen.append((len(chosen) + 1, best.ad_id, best.users, reached))
+        left = users.where(~F.arrays_overlap("ads", F.array(*[F.lit(ad) for _, ad, _, _ in chosen])))
+    places = users.sparkSession.createDataFrame(chosen, "rnk int, ad_id string, new_users bigint, reached bigint")
+    return reach(users).join(F.broadcast(places), "ad_id").select("rnk", "ad_id", "users", "new_users", "reached")
+
+
+def ads_with_widest_joint_reach(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 ads to book so that together they reach as many different users as possible."""
+    return widest_joint_reach(clicks_table(spark, root, "user_id", "ad_id"))

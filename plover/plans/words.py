@@ -119,3 +119,27 @@ def word_weights(lines: DataFrame) -> DataFrame:
 def word_weights_per_file(spark: SparkSession, root: str) -> DataFrame:
     """The words of every corpus file, weighed by how typical they are of it."""
     return word_weights(corpus(spark, root))
+
+
+def word_pairs(lines: DataFrame) -> DataFrame:
+    """Every two folded words that follow each other in a line, their count and their lift.
+
+    Lift is how many times more often the pair occurs than if its words were dealt by
+    chance. Counts per word are added up from the counts per pair, not from the text.
+    """
+    folded = F.filter(F.transform(words(F.col("line")), fold_word), lambda word: word != "")
+    follow = F.transform(F.slice("w", F.lit(1), F.greatest(F.size("w") - 1, F.lit(0))),
+                         lambda word, i: F.struct(word.alias("first_word"), F.get("w", i + 1).alias("second_word")))
+    pairs = materialize(lines.select(folded.alias("w")).select(F.inline(follow))
+                        .groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n")), "word-pairs")
+    total = pairs.agg(F.sum("n")).first()[0]
+    firsts = pairs.groupBy("first_word").agg(F.sum("n").alias("a"))
+    seconds = pairs.groupBy("second_word").agg(F.sum("n").alias("b"))
+    lift = F.col("n") * F.lit(total).cast("double") / (F.col("a").cast("double") * F.col("b"))
+    return (broadcast_lookup(broadcast_lookup(pairs, firsts, "first_word"), seconds, "second_word")
+            .select("first_word", "second_word", "n", lift.alias("lift")))
+
+
+def phrases_in_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Set phrases: how much more often two words follow each other than by chance."""
+    return word_pairs(corpus(spark, root))

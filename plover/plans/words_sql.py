@@ -42,3 +42,16 @@ SELECT file_name, word, n, files,
        n * ln((SELECT count(DISTINCT file_name) FROM text_lines) / files) AS weight
 FROM k
 """
+
+PHRASES_IN_CORPUS = _OCCURRENCES + r"""
+, f AS (
+  SELECT file_name, line_no, pos, lower(regexp_replace(word, '[.,]+$', '')) AS word FROM occ),
+p AS (
+  SELECT word AS first_word, lead(word) OVER (PARTITION BY file_name, line_no ORDER BY pos) AS second_word
+  FROM f WHERE word <> ''),
+c AS (SELECT first_word, second_word, count(*) AS n FROM p WHERE second_word IS NOT NULL GROUP BY 1, 2)
+SELECT first_word, second_word, n,
+       n * CAST(sum(n) OVER () AS DOUBLE)
+       / (CAST(sum(n) OVER (PARTITION BY first_word) AS DOUBLE) * sum(n) OVER (PARTITION BY second_word)) AS lift
+FROM c
+"""

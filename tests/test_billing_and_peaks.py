@@ -1,4 +1,4 @@
-"""Billing, recovery, open sessions and correlations, against reference SQL and plain Python."""
+"""Billing, recovery, open sessions, reach, correlations and phrases, against reference SQL and plain Python."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from plover.plans import behaviour, billing, clicks, clicks_sql, recovery, scores, scores_sql
+from plover.plans import behaviour, billing, clicks, clicks_sql, recovery, scores, scores_sql, words, words_sql
 from plover.session import new_run_dir
 from tests.compare import assert_same_rows
 
@@ -18,7 +18,8 @@ START = dt.datetime(2024, 1, 1)
     (recovery.recover_rejected_clicks, clicks_sql.RECOVER_REJECTED_CLICKS),
     (billing.billable_clicks_per_ad, clicks_sql.BILLABLE_CLICKS_PER_AD),
     (behaviour.peak_open_sessions_per_day, clicks_sql.PEAK_OPEN_SESSIONS_PER_DAY),
-    (scores.subject_score_correlations, scores_sql.SUBJECT_SCORE_CORRELATIONS)])
+    (scores.subject_score_correlations, scores_sql.SUBJECT_SCORE_CORRELATIONS),
+    (words.phrases_in_corpus, words_sql.PHRASES_IN_CORPUS)])
 def test_job_equals_its_sql(spark, sf001, odd_dir, job, sql):
     for root in (sf001, odd_dir):
         assert_same_rows(job(spark, root), sql, root)
@@ -80,3 +81,29 @@ def test_correlation_needs_two_different_scores(spark):
     got = scores.subject_correlations(spark.createDataFrame(rows, "student_id long, subject string, score int")).collect()
     assert {(r.subject_a, r.subject_b): (r.students, r.r) for r in got} == {
         ("art", "law"): (2, None), ("art", "zen"): (2, pytest.approx(1.0)), ("law", "zen"): (2, None)}
+
+
+def test_each_ad_adds_the_most_new_users(spark, sf0001, odd_dir):
+    for root in (sf0001, odd_dir):
+        by_ad = {}
+        for r in clicks.clicks_table(spark, root, "user_id", "ad_id").collect():
+            by_ad.setdefault(r.ad_id, set()).add(r.user_id)
+        expected, reached = [], set()
+        while len(expected) < 20:
+            ad = min(by_ad, key=lambda a: (-len(by_ad[a] - reached), a))
+            new = by_ad[ad] - reached
+            if not new:
+                break
+            reached |= new
+            expected.append((len(expected) + 1, ad, len(by_ad[ad]), len(new), len(reached)))
+        assert sorted(map(tuple, behaviour.ads_with_widest_joint_reach(spark, root).collect())) == expected
+    few = [(1, "b"), (2, "b"), (1, "a"), (2, "a"), (3, "a"), (4, "c"), (4, "c")]
+    got = behaviour.widest_joint_reach(spark.createDataFrame(few, "user_id long, ad_id string"))
+    assert sorted(map(tuple, got.collect())) == [(1, "a", 3, 3, 3), (2, "c", 1, 1, 4)]
+    assert behaviour.widest_joint_reach(spark.createDataFrame([], "user_id long, ad_id string")).count() == 0
+
+
+def test_pairs_stay_within_a_line(spark):
+    lines = spark.createDataFrame([("New York, new",), ("york. , NEW york",), ("alone",), ("",), (None,)], "line string")
+    got = {(r.first_word, r.second_word): (r.n, r.lift) for r in words.word_pairs(lines).collect()}
+    assert got == {("new", "york"): (2, pytest.approx(2.0)), ("york", "new"): (2, pytest.approx(2.0))}
