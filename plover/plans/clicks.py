@@ -374,10 +374,19 @@ def sessions(distinct_clicks: DataFrame, gap_us: int = SESSION_GAP_US,
     parts = (c.groupBy("user_id", "_b", "_sid")
              .agg(F.min("event_ts").alias("s"), F.max("event_ts").alias("e"),
                   F.count(F.lit(1)).alias("n"), F.collect_set("ad_id").alias("ads")))
-    w2 = Window.partitionBy("user_id").orderBy("s", "_b", "_sid")
-    gap2 = F.unix_micros("s") - F.unix_micros(F.lag("e").over(w2))
-    parts = parts.withColumn("_new", F.when(gap2.isNull() | (gap2 > gap_us), 1).otherwise(0))
-    parts = materialize(parts.withColumn("_gid", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0))), "partial-sessions")
+    return stitch_sessions(parts, gap_us)
+
+
+def stitch_sessions(parts: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
+    """Join partial sessions of a user that lie at most ``gap_us`` apart, or overlap.
+
+    ``parts`` has ``user_id``, start ``s``, end ``e``, number of clicks ``n`` and the distinct ``ads``.
+    """
+    w = Window.partitionBy("user_id").orderBy("s", "e", "n")
+    gap = F.unix_micros("s") - F.unix_micros(F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    parts = parts.withColumn("_new", F.when(gap.isNull() | (gap > gap_us), 1).otherwise(0))
+    parts = materialize(parts.withColumn("_gid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))),
+                        "partial-sessions")
     summary = (parts.groupBy("user_id", "_gid")
                .agg(F.min("s").alias("session_start"), F.max("e").alias("session_end"),
                     F.sum("n").cast("bigint").alias("clicks")))

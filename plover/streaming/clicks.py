@@ -15,15 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plover.functions.clicklog import CLICK_COLUMNS, accepted_clicks, province_ad_pairs
+from plover.functions.clicklog import CLICK_COLUMNS, accepted_clicks, accepted_with_line, province_ad_pairs
 from plover.operators.ranking import top_k_per_group
 from plover.plans.clicks import (SESSION_GAP_US, best_copies, ingest, ingested_clicks,
-                                 ingested_quarantine, sessions, utc_day)
+                                 ingested_quarantine, stitch_sessions, utc_day)
+from plover.session import ship_package
+from plover.streaming.session_state import OUTPUT_SCHEMA, HourSessions
 
 HOUR_US = 3600 * 1_000_000
 TWO_HOURS_US = 2 * HOUR_US
-SESSION_SCHEMA = ("user_id bigint, session_start timestamp, session_end timestamp, clicks bigint, "
-                  "distinct_ads bigint")
+# Lines may be three days late; an hour's sessions stay in the state a day longer.
+KEEP_HOURS_MS = 4 * 24 * 3600 * 1000
+# Keyed state needs RocksDB; a trigger then stores its changes only. State that
+# expires asks for another batch after each one, so an empty batch must not run.
+_KEYED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 def _start(stream: DataFrame, fn, checkpoint: str, mode: str = "append",
@@ -187,38 +197,49 @@ def read_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
 # Sessions
 
 
-def start_sessions(stream: DataFrame, dedup_dir: str, sessions_dir: str, checkpoint: str,
+def start_sessions(stream: DataFrame, parts_dir: str, checkpoint: str,
                    gap_us: int = SESSION_GAP_US, available_now: bool = True) -> StreamingQuery:
     """Keep users' click sessions current as the log streams in.
 
-    Each trigger de-duplicates the new lines (``dedup_batch``), then rebuilds
-    the sessions of the users whose clicks arrived, from their distinct
-    clicks kept in the de-duplicated table. A late line can join or split a
-    user's sessions at any distance in time, so a touched user's sessions are
-    rebuilt as a whole and written as this epoch's rows for that user; the
-    current sessions of a user are the rows of the latest epoch that touched
-    them.
+    The state store holds the lines seen so far, so that copies count once, and
+    the sessions within each user's hour (``HourSessions``). A trigger reads and
+    writes only the hours its new clicks fall in, however late they are, and
+    stores their sessions in ``parts_dir``; ``read_sessions`` joins sessions
+    across hours.
     """
-    schema = _dedup_schema(stream, dedup_dir)
-    ensure_table(stream.sparkSession, sessions_dir, SESSION_SCHEMA)
+    spark = stream.sparkSession
+    ship_package(spark)
+    ensure_table(spark, parts_dir, OUTPUT_SCHEMA)
+    at = F.unix_micros("event_ts")
+    fresh = accepted_with_line(stream).dropDuplicates(["line"])
+    parts = (fresh.select("user_id", F.floor(at / F.lit(HOUR_US)).alias("hour"), at.alias("at"), "ad_id")
+             .groupBy("user_id", "hour")
+             .transformWithState(HourSessions(gap_us, KEEP_HOURS_MS), OUTPUT_SCHEMA, "append", "processingTime"))
 
     def run(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        fresh = dedup_batch(batch, epoch, dedup_dir, schema)
-        touched = fresh.select("user_id").distinct()
-        history = (spark.read.schema(schema).parquet(dedup_dir)
-                   .join(touched, "user_id", "left_semi").select(*CLICK_COLUMNS))
-        _overwrite_batch(sessions(history, gap_us), sessions_dir, epoch)
-
-    return _start(stream, run, checkpoint, available_now=available_now)
-
-
-def read_sessions(spark: SparkSession, sessions_dir: str) -> DataFrame:
-    """Current sessions: for each user, the rows of the latest epoch touching them."""
-    rows = spark.read.parquet(sessions_dir)
-    latest = rows.groupBy("user_id").agg(F.max("batch").alias("batch"))
-    return (rows.join(latest, ["user_id", "batch"])
-            .select("user_id", "session_start", "session_end", "clicks", "distinct_ads"))
+        _overwrite_batch(batch, parts_dir, epoch)
+
+    # A query takes the settings of its start along; others keep their own.
+    before = {key: spark.conf.get(key, None) for key in _KEYED_STATE}
+    try:
+        for key, value in _KEYED_STATE.items():
+            spark.conf.set(key, value)
+        return _start(parts, run, checkpoint, available_now=available_now)
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def read_sessions(spark: SparkSession, parts_dir: str, gap_us: int = SESSION_GAP_US) -> DataFrame:
+    """Current sessions, from the latest state of every user's hours."""
+    hours = (spark.read.schema(f"{OUTPUT_SCHEMA}, batch bigint").parquet(parts_dir)
+             .groupBy("user_id", "hour", "since")
+             .agg(F.max_by("sessions", "batch").alias("sessions")))
+    parts = hours.select("user_id", F.inline("sessions"))
+    return stitch_sessions(parts.withColumns({c: F.timestamp_micros(c) for c in ("s", "e")}), gap_us)
 
 
 def ensure_table(spark: SparkSession, path: str, schema, partition_by: tuple[str, ...] = ()):

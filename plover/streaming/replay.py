@@ -72,7 +72,7 @@ def dedup_click_lines(spark: SparkSession, root: str) -> DataFrame:
 def user_click_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Users' click sessions, kept current by the stream."""
     out = _replay_log(spark, root, "sessions", lambda log, out: clicks.start_sessions(
-        log, f"{out}/dedup", f"{out}/sessions", f"{out}/checkpoint"))
+        log, f"{out}/sessions", f"{out}/checkpoint"))
     return clicks.read_sessions(spark, f"{out}/sessions")
 
 

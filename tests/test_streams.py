@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -12,6 +13,7 @@ from plover.session import new_run_dir
 from plover.sources.tables import TABLE_SCHEMAS
 from plover.streaming import clicks as click_streams
 from plover.streaming import replay
+from plover.streaming.session_state import add_clicks
 from plover.streaming.sources import log_stream
 from tests.compare import assert_same_rows
 
@@ -64,3 +66,34 @@ def test_hourly_stream_counts_lines_after_one_dated_in_the_future(spark):
     land(range(20, 49))
     assert hours(ended=False) == [5, 6, 6, 6, 6, 6]
     assert sum(hours(ended=True)) == 49
+
+
+def test_clicks_in_any_order_give_the_same_sessions():
+    """Made-up clicks, added in batches out of order, against one pass over them in order."""
+    rng = random.Random(3)
+    for gap in (0, 5, 40):
+        clicks_made = [(rng.randrange(600), rng.choice("abcd")) for _ in range(rng.randrange(1, 120))]
+        expected = []
+        for at, ad in sorted(clicks_made):
+            if not expected or at - expected[-1][1] > gap:
+                expected.append([at, at, 0, set()])
+            expected[-1][1] = at
+            expected[-1][2] += 1
+            expected[-1][3].add(ad)
+        found = []
+        for start in range(0, len(clicks_made), 7):
+            found = add_clicks(found, clicks_made[start:start + 7], gap)
+        assert found == [(s, e, n, sorted(ads)) for s, e, n, ads in expected]
+
+
+def test_a_forgotten_hour_is_joined_to_its_late_clicks(spark):
+    """Made-up state of one hour, begun anew for a late click that lies inside an earlier session."""
+    minute, out = 60 * 1_000_000, new_run_dir(spark, "late-click")
+    rows = [(7, 0, 1, [(0, 5 * minute, 2, ["a"])], 0),
+            (7, 0, 1, [(0, 20 * minute, 3, ["a", "b"])], 1),
+            (7, 0, 9, [(10 * minute, 10 * minute, 1, ["c"])], 2),
+            (7, 1, 9, [(49 * minute, 61 * minute, 2, ["a"]), (95 * minute, 95 * minute, 1, ["a"])], 2)]
+    (spark.createDataFrame(rows, f"{click_streams.OUTPUT_SCHEMA}, batch bigint")
+     .write.partitionBy("batch").parquet(out))
+    found = click_streams.read_sessions(spark, out).orderBy("session_start").collect()
+    assert [(r.clicks, r.distinct_ads) for r in found] == [(6, 3), (1, 1)]
