@@ -14,6 +14,7 @@ lie, without a join.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -27,7 +28,8 @@ from plover.session import materialize, ship_package
 # A cascade is sent to every task; rule lists that need more are refused.
 MAX_CASCADE_BYTES = 256 << 20
 _HASHES = 7
-_BITS_PER_KEY = 10  # about 1 key in 120 is mistaken on each level
+_MISTAKEN = 1 / 120  # share of keys mistaken on each level, at 10 bits a key
+_CHUNK_BYTES = 1 << 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _URL = r"(?s)\A.*?://([^/?#]*)([^?#]*)"
 
@@ -72,11 +74,26 @@ def key_hash(key: Column) -> Column:
     return F.xxhash64(key)
 
 
-def _filter_bits(keys: DataFrame, level: int) -> np.ndarray:
-    """The Bloom filter of a one-column table of key hashes, built in the tasks."""
-    n_bytes = max(8, keys.count() * _BITS_PER_KEY // 8 + 1)
+def _filter_bytes(n_keys: int, mistaken: float) -> int:
+    """Size of a filter of ``n_keys`` that takes a share of ``mistaken`` other keys for its own."""
+    return max(8, math.ceil(n_keys * -_HASHES / math.log(1 - mistaken ** (1 / _HASHES)) / 8))
+
+
+def _filter_bits(keys: DataFrame, level: int, universe_size: int = 0) -> np.ndarray:
+    """The Bloom filter of a one-column table of key hashes, built in the tasks.
+
+    With a ``universe_size`` the filter is made large enough, as far as the bound
+    allows, for no more keys of that universe to be mistaken than it has itself.
+    """
+    n_keys = keys.count()
+    n_bytes = _filter_bytes(n_keys, _MISTAKEN)
     if n_bytes > MAX_CASCADE_BYTES:
         raise ValueError(f"the rules need a filter of {n_bytes} bytes; at most {MAX_CASCADE_BYTES} are sent to tasks")
+    if universe_size:
+        # A key's bits follow from its first bit and a step. Keys that share both are
+        # mistaken for each other, which is rare once a filter has more bits than the root of all keys.
+        n_bytes = min(MAX_CASCADE_BYTES, max(_filter_bytes(n_keys, min(_MISTAKEN, n_keys / universe_size)),
+                                             math.isqrt(universe_size)))
 
     def set_bits(frames: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
         for frame in frames:
@@ -84,11 +101,19 @@ def _filter_bits(keys: DataFrame, level: int) -> np.ndarray:
             yield pd.DataFrame({"byte": (at >> np.uint64(3)).astype(np.int64),
                                 "bits": np.left_shift(1, (at & np.uint64(7)).astype(np.int32))})
 
-    set_bytes = (keys.mapInPandas(set_bits, "byte bigint, bits int")
-                 .groupBy("byte").agg(F.bit_or("bits").alias("bits")).toPandas())
-    filled = np.zeros(n_bytes, dtype=np.uint8)
-    filled[set_bytes["byte"].to_numpy()] = set_bytes["bits"].to_numpy()
-    return filled
+    def fill(chunk: pd.DataFrame) -> pd.DataFrame:
+        filled = np.zeros(_CHUNK_BYTES, dtype=np.uint8)
+        filled[chunk["byte"].to_numpy() % _CHUNK_BYTES] = chunk["bits"].to_numpy()
+        return pd.DataFrame({"chunk": [chunk["byte"].iat[0] // _CHUNK_BYTES], "filled": [filled.tobytes()]})
+
+    chunks = (keys.mapInPandas(set_bits, "byte bigint, bits int")
+              .groupBy("byte").agg(F.bit_or("bits").alias("bits"))
+              .groupBy(F.floor(F.col("byte") / _CHUNK_BYTES)).applyInPandas(fill, "chunk bigint, filled binary"))
+    bits = np.zeros(n_bytes, dtype=np.uint8)
+    for row in chunks.collect():
+        part = bits[row.chunk * _CHUNK_BYTES:(row.chunk + 1) * _CHUNK_BYTES]
+        part[:] = np.frombuffer(row.filled, dtype=np.uint8)[:len(part)]
+    return bits
 
 
 def _passing(keys: DataFrame, cascade: Cascade) -> DataFrame:
@@ -103,18 +128,20 @@ def _passing(keys: DataFrame, cascade: Cascade) -> DataFrame:
     return keys.mapInPandas(passing, "key bigint")
 
 
-def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
+def build_cascade(listed: DataFrame, universe: DataFrame, universe_size: int | None = None) -> Cascade:
     """A cascade that tells ``listed`` from all other keys of ``universe``.
 
     Both tables have one bigint column ``key``. The universe is read once, for
     the mistakes of the first filter; every later level works on what is left
-    of those mistakes or of the listed keys.
+    of those mistakes or of the listed keys. The first filter is sized by the
+    universe, so that a few rules leave few mistakes in any corpus;
+    ``universe_size`` may give an upper bound of its rows, to save counting them.
     """
     ship_package(listed.sparkSession)
     keys = materialize(listed.distinct(), "url-listed")
     if keys.isEmpty():
         return Cascade()
-    cascade = Cascade((_filter_bits(keys, 0),))
+    cascade = Cascade((_filter_bits(keys, 0, universe.count() if universe_size is None else universe_size),))
     others = materialize(_passing(universe, cascade).distinct().join(keys, "key", "left_anti"), "url-mistakes")
     while not others.isEmpty():
         cascade = Cascade((*cascade.levels, _filter_bits(others, len(cascade.levels))))
@@ -161,7 +188,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     universe = judged.select(F.explode("_keys").alias("key")).select(key_hash(F.col("key")).alias("key"))
     of_rule = key_hash(F.concat("host", "path")).alias("key")
     all_keys = universe.unionByName(rules.select(of_rule))
-    cascades = [build_cascade(rules.where(F.col("verdict") == v).select(of_rule), all_keys) for v in ("block", "allow")]
+    most_keys = pages.count() * len(shapes) + rules.count()
+    cascades = [build_cascade(rules.where(F.col("verdict") == v).select(of_rule), all_keys, most_keys)
+                for v in ("block", "allow")]
     shared = pages.sparkSession.sparkContext.broadcast(cascades)
 
     @F.pandas_udf("struct<place int, verdict string>")
