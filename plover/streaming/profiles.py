@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from plover.plans.profiles import PROFILE_COLUMNS, latest_per_user, load, merge_profiles
-from plover.streaming.clicks import ensure_table
+from plover.sinks.versions import hash_part, merge_parts, read_parts
 
 PROFILE_SCHEMA = ("user_id bigint, name string, age int, sex string, province string, "
                   "updated_at timestamp, tags array<string>, line_id bigint, record_no int")
@@ -19,30 +20,23 @@ def start_profile_upsert(stream: DataFrame, table_dir: str, records_dir: str, ch
     """Merge each micro-batch of deliveries into the current-profile table.
 
     Each batch is loaded into the record table (kept records plus a
-    quarantine of invalid deliveries and rejected records). The batch's
-    records are then merged with the current rows of the users they touch,
-    and the merged rows are written as the batch's partition of the profile
-    table. The merge keeps the latest ``updated_at`` (ties to larger line and
-    record numbers), so late or replayed deliveries cannot replace a newer
-    version, and a replayed batch overwrites its own partition.
+    quarantine of invalid deliveries and rejected records). The latest record
+    of each user in it is then merged into the profile table, whose parts hold
+    users by a hash of their id: only parts with a touched user are read and
+    rewritten. The merge keeps the latest ``updated_at`` (ties to larger line
+    and record numbers), so late deliveries cannot replace a newer version, and
+    a batch replayed after a failure changes nothing.
     """
-    spark = stream.sparkSession
-    table_schema = ensure_table(spark, table_dir, spark.createDataFrame([], PROFILE_SCHEMA).schema)
+    schema = StructType.fromDDL(PROFILE_SCHEMA)
 
     def run(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         load(batch, records_dir, batch=str(epoch))
-        recs = (spark.read.parquet(records_dir)
-                .where((F.col("batch") == str(epoch)) & (F.col("outcome") == "kept"))
-                .withColumn("record_no", F.col("record_no").cast("int"))
-                .select(*PROFILE_COLUMNS))
-        prev = (spark.read.schema(table_schema).parquet(table_dir).where(F.col("batch") != epoch)
-                .select(*PROFILE_COLUMNS))
-        touched = latest_per_user(prev.join(recs.select("user_id").distinct(), "user_id", "left_semi"))
-        merged = merge_profiles(touched, recs)
-        (merged.withColumn("batch", F.lit(int(epoch)).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(table_dir))
+        records = (spark.read.parquet(records_dir)
+                   .where((F.col("batch") == str(epoch)) & (F.col("outcome") == "kept"))
+                   .withColumn("record_no", F.col("record_no").cast("int"))
+                   .select(*PROFILE_COLUMNS))
+        merge_parts(spark, table_dir, schema, hash_part("user_id"), latest_per_user(records), merge_profiles)
 
     writer = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run))
     if available_now:
@@ -53,5 +47,5 @@ def start_profile_upsert(stream: DataFrame, table_dir: str, records_dir: str, ch
 
 
 def read_current_profiles(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current-profile table: per user, the latest merged row."""
-    return latest_per_user(spark.read.parquet(table_dir).select(*PROFILE_COLUMNS))
+    """The current-profile table: one row per user."""
+    return read_parts(spark, table_dir, StructType.fromDDL(PROFILE_SCHEMA))
