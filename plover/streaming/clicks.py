@@ -220,9 +220,11 @@ def start_sessions(stream: DataFrame, parts_dir: str, checkpoint: str,
         _overwrite_batch(batch, parts_dir, epoch)
 
     # A query takes the settings of its start along; others keep their own.
-    before = {key: spark.conf.get(key, None) for key in _KEYED_STATE}
+    # Each part of the state is a store of its own, so there are as many as cores.
+    settings = _KEYED_STATE | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
-        for key, value in _KEYED_STATE.items():
+        for key, value in settings.items():
             spark.conf.set(key, value)
         return _start(parts, run, checkpoint, available_now=available_now)
     finally:
