@@ -1,15 +1,13 @@
-"""Partial click sessions as keyed state, one entry per user and hour."""
+"""Partial click sessions: how they are stored, and how clicks join them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-from pyspark.sql import Row
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-
-_SESSIONS = "array<struct<s: bigint, e: bigint, n: bigint, ads: array<string>>>"
-STATE_SCHEMA = f"since bigint, sessions {_SESSIONS}"
-OUTPUT_SCHEMA = f"user_id bigint, hour bigint, since bigint, sessions {_SESSIONS}"
+# One row per user and span of time, written anew whenever the span gets clicks.
+# ``since`` tells apart entries of a span that were begun separately; their clicks add up.
+OUTPUT_SCHEMA = ("user_id bigint, span bigint, since bigint, "
+                 "sessions array<struct<s: bigint, e: bigint, n: bigint, ads: array<string>>>")
 
 
 def add_clicks(sessions: Iterable[tuple], clicks: Iterable[tuple[int, str]], gap: int) -> list[tuple]:
@@ -31,30 +29,3 @@ def add_clicks(sessions: Iterable[tuple], clicks: Iterable[tuple[int, str]], gap
                 apart.append(session)
         current = [*apart, (start, end, count, ads)]
     return sorted((s, e, n, sorted(ads)) for s, e, n, ads in current)
-
-
-class HourSessions(StatefulProcessor):
-    """Keeps the sessions within each (user, hour) and emits those of every hour touched.
-
-    An hour holds few sessions, and no more ads than there are, however many
-    clicks a crawler makes in it. An hour without a new click for
-    ``keep_ms`` is forgotten. A click that comes even later begins a new entry,
-    told from the old one by ``since``, the time of the trigger that began it.
-    """
-
-    def __init__(self, gap_us: int, keep_ms: int):
-        self.gap_us, self.keep_ms = gap_us, keep_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("sessions", STATE_SCHEMA, self.keep_ms)
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        since, sessions = timerValues.getCurrentProcessingTimeInMs(), []
-        if self.state.exists():
-            since, sessions = self.state.get()
-        sessions = add_clicks(sessions, ((r.at, r.ad_id) for r in rows), self.gap_us)
-        self.state.update((since, sessions))
-        yield Row(user_id=key[0], hour=key[1], since=since, sessions=sessions)
-
-    def close(self) -> None:
-        pass

@@ -97,3 +97,28 @@ def test_a_forgotten_hour_is_joined_to_its_late_clicks(spark):
      .write.partitionBy("batch").parquet(out))
     found = click_streams.read_sessions(spark, out).orderBy("session_start").collect()
     assert [(r.clicks, r.distinct_ads) for r in found] == [(6, 3), (1, 1)]
+
+
+def test_session_state_is_kept_by_built_in_aggregates(spark, capsys):
+    """Made-up log in two parts: the later one repeats a line and closes the gap between two sessions."""
+    first = datetime(2024, 5, 1, tzinfo=timezone.utc)
+    out = new_run_dir(spark, "session-state")
+
+    def land(part, clicks_made):
+        rows = [("made-up.log", part * 10 + n, first + timedelta(days=part),
+                 f"{int((first + timedelta(minutes=m)).timestamp() * 1000)} north town 7 {ad}")
+                for n, (m, ad) in enumerate(clicks_made)]
+        spark.createDataFrame(rows, TABLE_SCHEMAS["agent_log"]).write.parquet(f"{out}/landing/{part}")
+        query = click_streams.start_sessions(log_stream(spark, f"{out}/landing", None), f"{out}/parts", f"{out}/checkpoint")
+        query.awaitTermination()
+        found = click_streams.read_sessions(spark, f"{out}/parts").orderBy("session_start").collect()
+        return query, [(r.clicks, r.distinct_ads) for r in found]
+
+    assert land(0, [(0, "a"), (10, "b"), (50, "a"), (200, "c")])[1] == [(2, 2), (1, 1), (1, 1)]
+    query, found = land(1, [(10, "b"), (29, "d"), (230, "c"), (261, "c")])
+    assert found == [(4, 3), (2, 1), (1, 1)]
+    capsys.readouterr()
+    query.explain()
+    plan = capsys.readouterr().out
+    # A call of Python for every user and hour takes far longer than the clicks in it.
+    assert "StateStoreSave" in plan and "TransformWithState" not in plan
