@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from plover.plans import scores, scores_sql, students, students_sql, words, words_sql
 from tests.compare import assert_same_rows
@@ -75,3 +76,17 @@ def test_merge_into_register_is_idempotent(spark, sf001, tmp_path):
     table = spark.read.parquet(register)
     assert table.count() == students.students(spark, sf001).count() + expected
     assert table.select("id").distinct().count() == table.count()
+
+
+def test_free_ids_of_a_wide_range_are_not_shuffled(spark):
+    """Ids in use lie millions apart, some of them below zero, so almost the whole range is free."""
+    used = [-15_000, -14_999, -5_001, 0, 9_999, 10_000, 2_999_999]
+    ids = spark.createDataFrame([(i,) for i in [*used, used[0], -20_000, 5_000_000]], "id bigint")
+    found = students.free_ids(spark, ids, -15_000, 2_999_999, 4)
+    first = found.where(F.col("id") < 12_000).orderBy("id").collect()
+    assert [r.id for r in first] == [i for i in range(-15_000, 12_000) if i not in used]
+    totals = found.agg(F.count("id"), F.count_distinct("id"), F.min("id"), F.max("id")).first()
+    assert tuple(totals) == (3_015_000 - len(used), 3_015_000 - len(used), -14_998, 2_999_998)
+    # What is joined and shuffled are blocks of ids; they are listed after that.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Range (-15000, 3000000, step=10000" in plan and plan.index("Generate explode") < plan.index("Join")
