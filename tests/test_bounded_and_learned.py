@@ -152,6 +152,21 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
+def test_pagerank_needs_few_rounds_on_a_graph_in_parts(spark):
+    """Made-up graph whose parts are not linked, where plain rounds gain least: they take over forty."""
+    edges = [(10 * part + u, f"{part}-{a}") for part in range(4) for u in range(part + 2) for a in range(3) if u != a]
+    df = spark.createDataFrame(edges, "user_id bigint, ad_id string")
+    users, ads = graph.pagerank_bipartite(df, max_rounds=24)
+    rank_u, rank_a = ({r[0]: r[1] for r in side.collect()} for side in (users, ads))
+    deg = Counter(u for u, _ in edges) + Counter(a for _, a in edges)
+    n = len(deg)
+    assert len(rank_u) + len(rank_a) == n
+    for a, rank in rank_a.items():
+        assert abs(rank - 0.15 / n - 0.85 * sum(rank_u[u] / deg[u] for u, b in edges if a == b)) < 1e-10
+    for u, rank in rank_u.items():
+        assert abs(rank - 0.15 / n - 0.85 * sum(rank_a[a] / deg[a] for v, a in edges if u == v)) < 1e-10
+
+
 def test_exam_score_model_beats_mean(spark, sf001):
     preds = learning.predict_exam_score(spark, sf001)
     s = scores.exam_scores(spark, sf001).where("score is not null")
